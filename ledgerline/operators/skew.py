@@ -77,3 +77,20 @@ def semi_join(df: DataFrame, keys: DataFrame, on: str | list[str], anti: bool =
         F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in on_cols))).distinct()
     return df.join(broadcast_if_small(distinct_keys, max_rows), on_cols,
                    "left_anti" if anti else "left_semi")
+
+
+def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left",
+                max_rows: int = BROADCAST_MAX_ROWS, buckets: int = SALT_BUCKETS,
+                share: float = HOT_KEY_SHARE) -> DataFrame:
+    """Enrich ``facts`` with ``lookup`` columns on ``key`` (lookup unique per key).
+
+    Broadcast when the lookup passes the size check; otherwise salt the hot
+    keys of ``facts`` so a key holding a large share of the rows is spread
+    over several tasks.
+    """
+    if fits_broadcast(lookup, max_rows):
+        return facts.join(F.broadcast(lookup), key, how)
+    hot = hot_keys(facts, key, share)
+    f = salt_probe(facts, key, hot, buckets)
+    lk = salt_build(lookup, key, hot, buckets)
+    return f.join(lk, [key, "_salt"], how).drop("_salt")
