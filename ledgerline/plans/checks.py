@@ -60,14 +60,9 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def dq_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 21 declared checks on staging, dimensions and fact as one report."""
-    stg_t = W.stg_transactions(spark, data_dir)
-    stg_cu = W.stg_customers(spark, data_dir)
-    stg_ca = W.stg_cards(spark, data_dir)
-    dim_cu = W.customer_dim(spark, data_dir)
-    dim_ca = W.card_dim(spark, data_dir)
-    fact = W.fact_table(spark, data_dir)
+def suite(stg_t: DataFrame, stg_cu: DataFrame, stg_ca: DataFrame, dim_cu: DataFrame,
+          dim_ca: DataFrame, fact: DataFrame, now, role: str = ANALYST.role) -> DataFrame:
+    """The 21 declared checks over already-built tables, as one report."""
     q = quality
     return _union([
         q.run_checks(stg_t, "stg_transactions", [q.not_null("transaction_id"), q.not_null("card_id")]),
@@ -83,13 +78,19 @@ def dq_suite(spark: SparkSession, data_dir: str) -> DataFrame:
             q.not_null("card_id"), q.accepted_values("is_current", [True, False])]),
         q.run_checks(fact, "fct_transactions", [
             q.not_null("transaction_id"), q.not_null("processed_at"), q.row_count(),
-            q.freshness("event_ts", W.REPORT_NOW),
-            q.high_value_requires_pci_role("amount", ANALYST.role)]),
+            q.freshness("event_ts", now), q.high_value_requires_pci_role("amount", role)]),
         q.unique_check(fact, "fct_transactions", "transaction_id"),
         q.unique_check(fact, "fct_transactions", "transaction_id", "duplicate_count"),
     ])
 
 
+def dq_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 21 declared checks on staging, dimensions and fact as one report."""
+    return suite(W.stg_transactions(spark, data_dir), W.stg_customers(spark, data_dir),
+                 W.stg_cards(spark, data_dir), W.customer_dim(spark, data_dir),
+                 W.card_dim(spark, data_dir), W.fact_table(spark, data_dir), W.REPORT_NOW)
+
+
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transaction ids repeated in the closed-bounds fact, with their copies."""
     return quality.duplicated_keys(W.fact_table(spark, data_dir, closed=True), "transaction_id")

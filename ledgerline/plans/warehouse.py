@@ -251,3 +251,31 @@ def scd2_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlaps, multiple open versions and empty intervals of both dimensions."""
     return scd2.integrity(customer_dim(spark, data_dir), "customer_id", "customers") \
         .unionByName(scd2.integrity(card_dim(spark, data_dir), "card_id", "cards"))
+
+
+# Cycle run times of the replayed schedule: each takes the rows landed since the previous one.
+CYCLE_RUNS = [dt.datetime(2024, 4, 1), dt.datetime(2024, 5, 1), dt.datetime(2024, 6, 1), REPORT_NOW]
+
+
+def warehouse_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the bronze feeds as scheduled cycles and return every cycle's check report.
+
+    Each cycle carries the rows landed since the previous cycle through all
+    layers; the last one also takes rows with no landing time and anything
+    landed later, stamped with its run time.
+    """
+    from ledgerline.streaming.cycle import WarehouseState, batch_between, run_cycle
+    state = WarehouseState(spark, new_run_folder(spark, "warehouse"))
+    feeds = {entity: _bronze(spark, data_dir, entity) for entity in ENTITIES}
+    reports = []
+    previous = None
+    for i, run_at in enumerate(CYCLE_RUNS, start=1):
+        last = i == len(CYCLE_RUNS)
+        batch = {e: batch_between(f, previous, None if last else run_at, include_unknown=last)
+                 for e, f in feeds.items()}
+        reports.append(run_cycle(spark, state, batch, run_at, i))
+        previous = run_at
+    out = reports[0]
+    for r in reports[1:]:
+        out = out.unionByName(r)
+    return out

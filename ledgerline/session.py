@@ -8,6 +8,7 @@ executors, so a lost executor never loses committed state.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,13 +40,19 @@ def build_session(master: str = "local[*]", app_name: str = "ledgerline",
 
 
 def state_root(spark: SparkSession) -> str:
-    """The shared folder for persisted state, read from ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder for persisted state, read from ``spark.checkpoint.dir``.
+
+    Only a local-mode session without the setting gets a fresh folder of its
+    own (everything runs on one machine there); a cluster session without it
+    is refused, since a machine-local folder would not survive executor loss.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerline-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
     return root.rstrip("/")
 
 
