@@ -13,14 +13,33 @@ from pyspark.sql import functions as F
 
 # Upper bound on rows of a side that may be broadcast to every executor.
 BROADCAST_MAX_ROWS = 2_000_000
+# A side whose optimizer size estimate is below this many bytes is broadcast
+# without counting; the margin under Spark's own limits allows for Parquet
+# data growing when decompressed.
+BROADCAST_ESTIMATE_BYTES = 8 * 1024 * 1024
 # A key holding at least this share of the probe side counts as hot.
 HOT_KEY_SHARE = 0.02
 # Salt buckets a hot key is spread over.
 SALT_BUCKETS = 16
 
 
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of ``df`` in bytes (no job runs), or None if unavailable."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
+    """True when ``df`` is small enough to broadcast.
+
+    A small optimizer estimate settles it without a job; otherwise at most
+    ``max_rows + 1`` rows are counted.
+    """
+    estimate = estimated_bytes(df)
+    if estimate is not None and estimate <= BROADCAST_ESTIMATE_BYTES:
+        return True
     return df.limit(max_rows + 1).count() <= max_rows
 
 
