@@ -137,16 +137,32 @@ def change_rows(old: DataFrame, new: DataFrame, key: str, columns: Sequence[str]
             .select(*[F.col(f"e.{c}").alias(c) for c in (*fields, "action", "is_update")]))
 
 
-def nth_smallest_distinct(df: DataFrame, col: str, n: int):
-    """The ``n``-th (0-based) smallest distinct value of ``col``, or None.
-
-    A range-partitioned sort followed by ``zipWithIndex``: every partition is
-    ranked in its own task and only per-partition counts reach the driver.
+def nth_smallest_distinct(df: DataFrame, col: str, n: int, step: int = 4):
+    """The ``n``-th (0-based) smallest distinct text value of ``col``, or None.
+
+    A radix select over prefixes: each pass counts the distinct values under
+    each next ``step`` characters of the prefix chosen so far (a partial
+    aggregation whose output is at most one row per bucket), and keeps the
+    bucket that holds rank ``n``. The prefix filter is pushed into the scan.
+    Meant for fixed-width codes such as hex LSNs, where a pass yields at most
+    ``16 ** step`` buckets.
     """
-    ordered = df.select(col).where(F.col(col).isNotNull()).distinct().orderBy(col)
-    hit = ordered.rdd.zipWithIndex().filter(lambda pair: pair[1] == n).map(lambda pair: pair[0][0])
-    found = hit.take(1)
-    return found[0] if found else None
+    values = df.select(col).where(F.col(col).isNotNull())
+    prefix, rank = "", n
+    while True:
+        scope = values.where(F.col(col).startswith(prefix)) if prefix else values
+        width = len(prefix) + step
+        buckets = (scope.groupBy(F.substring(col, 1, width).alias("_b"))
+                   .agg(F.count_distinct(col).alias("_c")).orderBy("_b").collect())
+        for b, c in buckets:
+            if rank < c:
+                break
+            rank -= c
+        else:
+            return None
+        if c == 1 or len(b) < width:
+            return scope.where(F.col(col).startswith(b)).agg(F.min(col)).first()[0]
+        prefix = b
 
 
 def lower_median_distinct(df: DataFrame, col: str):

@@ -5,63 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.timeexpr import seconds_between, ts_literal
-from ledgerline.operators.skew import broadcast_if_small
-
-# Relative rank error of the approximate quantile sketch (1 / accuracy).
-SKETCH_ACCURACY = 10_000
-
-
-def exact_percentile(df: DataFrame, by: Sequence[str], value: str, p: float,
-                     accuracy: int = SKETCH_ACCURACY) -> DataFrame:
-    """Continuous percentile ``p`` of ``value`` per group, exact, without gathering a group.
-
-    Position ``p * (n - 1)`` of the sorted values, interpolating linearly
-    between its neighbours. A quantile sketch (bounded memory, mergeable)
-    first brackets the two neighbours; one more pass counts the values below
-    the bracket and reduces the values inside it to (value, count) pairs, a
-    slice of about ``6 n / accuracy`` values, which is ranked exactly. Groups
-    whose bracket misses the neighbours (the sketch's bound makes this not
-    happen) are recomputed over their whole range.
-    """
-    by = list(by)
-    margin = 3.0 / accuracy
-    rows = df.where(F.col(value).isNotNull()).select(*by, value)
-    stats = rows.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx(value, [max(0.0, p - margin), min(1.0, p + margin)], accuracy).alias("_b"),
-        F.min(value).alias("_min"), F.max(value).alias("_max"))
-    k0 = F.floor(F.lit(p) * (F.col("_n") - 1)).cast("bigint")
-    stats = stats.select(*by, "_n", k0.alias("_k0"),
-                         (F.lit(p) * (F.col("_n") - 1) - k0).alias("_frac"),
-                         F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"), "_min", "_max")
-
-    def select_in(bracket: DataFrame, lo: str, hi: str) -> DataFrame:
-        joined = rows.join(broadcast_if_small(bracket), by, "inner")
-        below = joined.groupBy(*by).agg(F.count_if(F.col(value) < F.col(lo)).alias("_below"))
-        inside = (joined.where((F.col(value) >= F.col(lo)) & (F.col(value) <= F.col(hi)))
-                  .groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c")))
-        ranked = inside.join(below, by, "inner").join(bracket.select(*by, "_n", "_k0", "_frac"), by, "inner")
-        order = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ranked = ranked.withColumn("_upto", F.col("_below") + F.sum("_c").over(order))
-        # Value at 0-based rank r: smallest value whose cumulative count exceeds r.
-        k1 = F.least(F.col("_k0") + 1, F.col("_n") - 1)
-        picked = ranked.groupBy(*by, "_n", "_k0", "_frac", "_below").agg(
-            F.min(F.when(F.col("_upto") > F.col("_k0"), F.col(value))).alias("_v0"),
-            F.min(F.when(F.col("_upto") > k1, F.col(value))).alias("_v1"),
-            F.max("_upto").alias("_top"))
-        ok = (F.col("_below") <= F.col("_k0")) & (F.col("_top") > k1)
-        return picked.select(*by, (F.col("_v0") + F.col("_frac") * (F.col("_v1") - F.col("_v0"))).alias("_p"),
-                             ok.alias("_ok"))
-
-    first = select_in(stats, "_lo", "_hi")
-    good = first.where(F.col("_ok")).select(*by, "_p")
-    missed = stats.join(first.where(F.col("_ok")).select(*by), by, "left_anti")
-    retry = select_in(missed, "_min", "_max").select(*by, "_p")
-    return good.unionByName(retry)
+from ledgerline.operators.quantiles import SKETCH_ACCURACY, exact_percentile
 
 
 def landing_lag(bronze: DataFrame, event_ts: str = "event_ts", landed_at: str = "landed_at") -> DataFrame:

@@ -21,9 +21,9 @@ def with_surrogate_key(dim: DataFrame, key: str, sk: str) -> DataFrame:
 
 def bi_dim_customers(customer_dim: DataFrame, state_regions: DataFrame, profiles: DataFrame) -> DataFrame:
     """Customer dimension in the BI contract (surrogate key, text id, region, segment, masked document)."""
-    regions = F.broadcast(state_regions.select("state_code", "region"))
+    regions = state_regions.select("state_code", "region")
     prof = profiles.select("customer_id", "segment", "document_number")
-    rows = lookup_join(customer_dim.join(regions, "state_code", "left"), prof, "customer_id")
+    rows = lookup_join(lookup_join(customer_dim, regions, "state_code"), prof, "customer_id")
     return rows.select(
         surrogate_key("customer_id", "valid_from").alias("customer_sk"),
         F.col("customer_id").cast("string").alias("customer_id"),
@@ -53,7 +53,7 @@ def bi_fct_transactions(fact: DataFrame, card_dim: DataFrame, customer_dim: Data
     customers = with_surrogate_key(customer_dim, "customer_id", "customer_sk")
     rows = pit_join(fact, cards, "card_id", "event_ts", {"card_sk": "card_sk"})
     rows = pit_join(rows, customers, "customer_id", "event_ts", {"customer_sk": "customer_sk"})
-    rows = rows.join(F.broadcast(merchant_codes.select("merchant", "mcc")), "merchant", "left")
+    rows = lookup_join(rows, merchant_codes.select("merchant", "mcc"), "merchant")
     return rows.select(
         F.col("transaction_id").cast("string").alias("txn_id"), as_utc_instant("event_ts").alias("txn_ts"),
         "card_sk", "customer_sk", "mcc", "status", F.col("amount").cast("double").alias("amount"),
@@ -64,7 +64,7 @@ def bi_fct_transactions(fact: DataFrame, card_dim: DataFrame, customer_dim: Data
 
 def transactions_daily(fact: DataFrame, merchant_codes: DataFrame, products: DataFrame) -> DataFrame:
     """Count and amount per day, status, merchant category and card brand (NULL is a group)."""
-    rows = fact.join(F.broadcast(merchant_codes.select("merchant", "mcc")), "merchant", "left")
+    rows = lookup_join(fact, merchant_codes.select("merchant", "mcc"), "merchant")
     rows = lookup_join(rows, products.select("card_id", "brand"), "card_id")
     return rows.groupBy(F.to_date("event_ts").alias("day"), "status", "mcc", "brand").agg(
         F.count(F.lit(1)).cast("bigint").alias("txn_count"),
@@ -102,8 +102,8 @@ def geo_rollup(fact: DataFrame, customer_dim: DataFrame, state_regions: DataFram
     """Count and amount along region > state > city of the customer version valid at event time."""
     rows = pit_join(fact.select("customer_id", "event_ts", "amount"), customer_dim, "customer_id",
                     "event_ts", {"state": "state_code", "city": "city"})
-    regions = F.broadcast(state_regions.select(F.col("state_code").alias("state"), "region"))
-    rows = rows.join(regions, "state", "left")
+    regions = state_regions.select(F.col("state_code").alias("state"), "region")
+    rows = lookup_join(rows, regions, "state")
     gid = F.grouping_id("region", "state", "city")
     level = (gid.bitwiseAND(1) + F.shiftright(gid, 1).bitwiseAND(1) + F.shiftright(gid, 2).bitwiseAND(1))
     return rows.rollup("region", "state", "city").agg(

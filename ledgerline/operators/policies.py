@@ -49,5 +49,5 @@ def rls_region_manager(facts: DataFrame, current_customers: DataFrame, state_reg
     shuffled and a customer holding many facts never sits in one task.
     """
     regions = state_regions.where(F.col("region") == F.lit(principal.user)).select("state_code")
-    visible = current_customers.join(F.broadcast(regions), "state_code", "left_semi").select("customer_id")
+    visible = semi_join(current_customers, regions, "state_code").select("customer_id")
     return semi_join(facts, visible, "customer_id")

@@ -1,20 +1,36 @@
 """Reference SQL (DuckDB dialect) stating what a job returns, for tests.
 
 Each ``sql/<job>.sql`` file reads the input tables by their names and
-returns the rows the job of the same name must produce.
+returns the rows the job of the same name must produce. Reports over the
+transaction fact read a relation named ``fct_transactions``; their SQL is
+returned with the fact's own reference SQL bound to that name.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
+# Jobs whose reference SQL reads the published transaction fact.
+OVER_FACT = {
+    "total_amount", "transaction_count", "average_ticket", "approved_amount", "approval_rate",
+    "chargeback_amount", "net_amount", "reversal_rate", "daily_volume", "mcc_concentration",
+    "landing_latency_min",
+}
 
-def reference_sql(job: str) -> str | None:
-    """The reference SQL of ``job``, or None when the job has none."""
+
+def _read(job: str) -> str | None:
     path = resources.files("ledgerline.plans").joinpath("sql", f"{job}.sql")
     return path.read_text(encoding="utf-8") if path.is_file() else None
 
 
+def reference_sql(job: str) -> str | None:
+    """The reference SQL of ``job``, or None when the job has none."""
+    sql = _read(job)
+    if sql is None or job not in OVER_FACT:
+        return sql
+    return f"WITH fct_transactions AS (\n{_read('fct_transactions')}\n)\nSELECT * FROM (\n{sql}\n)"
+
+
 def reference_jobs() -> list[str]:
     """Names of all jobs that carry reference SQL."""
     folder = resources.files("ledgerline.plans").joinpath("sql")

@@ -96,8 +96,8 @@ def kpi_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _current_customers_with_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    regions = F.broadcast(read_table(spark, data_dir, "state_regions").select("state_code", "region"))
-    return current_rows(W.customer_dim(spark, data_dir)).join(regions, "state_code", "left")
+    regions = read_table(spark, data_dir, "state_regions").select("state_code", "region")
+    return lookup_join(current_rows(W.customer_dim(spark, data_dir)), regions, "state_code")
 
 
 def _current_cards_with_product(spark: SparkSession, data_dir: str) -> DataFrame:

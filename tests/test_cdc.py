@@ -81,3 +81,17 @@ def test_lower_median_of_distinct_values(spark):
     assert cdc.lower_median_distinct(df, "x") == "03"
     df2 = spark.createDataFrame([(v,) for v in ["05", "01", "03"]], "x string")
     assert cdc.lower_median_distinct(df2, "x") == "03"
+
+
+def test_nth_smallest_distinct_matches_sorting(spark):
+    import random
+    rng = random.Random(7)
+    fixed = [f"{rng.randrange(16 ** 6):06x}" for _ in range(300)]
+    fixed += fixed[:40]   # repeated values count once
+    mixed = ["", "a", "ab", "abc", "abd", "b", "ba", "é", "zz", "a"] + [None]
+    for values in (fixed, mixed):
+        df = spark.createDataFrame([(v,) for v in values], "x string")
+        ordered = sorted({v for v in values if v is not None}, key=lambda v: v.encode("utf-8"))
+        for n in (0, 1, len(ordered) // 2, len(ordered) - 1):
+            assert cdc.nth_smallest_distinct(df, "x", n, step=2) == ordered[n]
+        assert cdc.nth_smallest_distinct(df, "x", len(ordered)) is None
