@@ -1,20 +1,30 @@
 """Reference SQL (DuckDB dialect) stating what a job returns, for tests.
 
 Each ``sql/<job>.sql`` file reads the input tables by their names and
-returns the rows the job of the same name must produce. Reports over the
-transaction fact read a relation named ``fct_transactions``; their SQL is
-returned with the fact's own reference SQL bound to that name.
+returns the rows the job of the same name must produce. A report built on
+other jobs' outputs reads them by job name (``fct_transactions``,
+``dim_cards_scd2``, ...); its SQL is returned with those jobs' own reference
+SQL bound to the names.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
-# Jobs whose reference SQL reads the published transaction fact.
-OVER_FACT = {
-    "total_amount", "transaction_count", "average_ticket", "approved_amount", "approval_rate",
-    "chargeback_amount", "net_amount", "reversal_rate", "daily_volume", "mcc_concentration",
-    "landing_latency_min",
+FACT, CARDS, CUSTOMERS = "fct_transactions", "dim_cards_scd2", "dim_customers_scd2"
+
+# Jobs whose reference SQL reads other jobs' outputs, and which ones.
+READS_JOBS = {
+    **{job: (FACT,) for job in (
+        "total_amount", "transaction_count", "average_ticket", "approved_amount", "approval_rate",
+        "chargeback_amount", "net_amount", "reversal_rate", "daily_volume", "mcc_concentration",
+        "landing_latency_min", "kpi_scorecard", "v_transactions_daily", "calendar_dim")},
+    "active_customers": (CUSTOMERS,),
+    "active_cards": (CARDS,),
+    "v_risk_exposure": (CARDS,),
+    "utilized_credit": (FACT, CARDS),
+    "avg_utilization_per_customer": (FACT, CUSTOMERS),
+    "geo_rollup": (FACT, CUSTOMERS),
 }
 
 
@@ -26,9 +36,10 @@ def _read(job: str) -> str | None:
 def reference_sql(job: str) -> str | None:
     """The reference SQL of ``job``, or None when the job has none."""
     sql = _read(job)
-    if sql is None or job not in OVER_FACT:
+    if sql is None or job not in READS_JOBS:
         return sql
-    return f"WITH fct_transactions AS (\n{_read('fct_transactions')}\n)\nSELECT * FROM (\n{sql}\n)"
+    bound = ",\n".join(f"{name} AS (\n{_read(name)}\n)" for name in READS_JOBS[job])
+    return f"WITH {bound}\nSELECT * FROM (\n{sql}\n)"
 
 
 def reference_jobs() -> list[str]:
