@@ -89,13 +89,14 @@ def semi_join(df: DataFrame, keys: DataFrame, on: str | list[str], anti: bool =
     """Rows of ``df`` whose key is (or with ``anti``, is not) among ``keys``.
 
     ``keys`` is reduced to distinct values first, and broadcast when the size
-    check allows, so a hot key on ``df`` never lands in a single task.
+    check allows, so a hot key on ``df`` never lands in a single task. The
+    result keeps the columns of ``df`` in their order.
     """
     on_cols = [on] if isinstance(on, str) else list(on)
     distinct_keys = keys.select(*on_cols).where(
         F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in on_cols))).distinct()
     return df.join(broadcast_if_small(distinct_keys, max_rows), on_cols,
-                   "left_anti" if anti else "left_semi")
+                   "left_anti" if anti else "left_semi").select(*df.columns)
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left",

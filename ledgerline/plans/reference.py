@@ -12,16 +12,22 @@ from __future__ import annotations
 from importlib import resources
 
 FACT, CARDS, CUSTOMERS = "fct_transactions", "dim_cards_scd2", "dim_customers_scd2"
+CURATED = ("curated_customers", "curated_cards", "curated_transactions")
 
 # Jobs whose reference SQL reads other jobs' outputs, and which ones.
 READS_JOBS = {
     **{job: (FACT,) for job in (
         "total_amount", "transaction_count", "average_ticket", "approved_amount", "approval_rate",
         "chargeback_amount", "net_amount", "reversal_rate", "daily_volume", "mcc_concentration",
-        "landing_latency_min", "kpi_scorecard", "v_transactions_daily", "calendar_dim")},
-    "active_customers": (CUSTOMERS,),
-    "active_cards": (CARDS,),
-    "v_risk_exposure": (CARDS,),
+        "landing_latency_min", "kpi_scorecard", "v_transactions_daily", "calendar_dim",
+        "high_value_failed_rows")},
+    **{job: (CUSTOMERS,) for job in ("active_customers", "email_format_failures", "rls_customer_state")},
+    **{job: (CARDS,) for job in ("active_cards", "v_risk_exposure", "masked_card_count", "mask_card_number")},
+    "duplicate_keys": ("fct_transactions_closed_bounds",),
+    "orphan_rows": CURATED,
+    "column_contract_check": CURATED,
+    "reconciled_pct": ("curated_transactions", FACT),
+    "rls_region_manager": (FACT, CUSTOMERS),
     "utilized_credit": (FACT, CARDS),
     "avg_utilization_per_customer": (FACT, CUSTOMERS),
     "geo_rollup": (FACT, CUSTOMERS),
