@@ -22,11 +22,10 @@ def landing_lag(bronze: DataFrame, event_ts: str = "event_ts", landed_at: str =
 def lag_by_landing_date(bronze: DataFrame, p: float = 0.95) -> DataFrame:
     """Row count, mean, exact continuous percentile and maximum of landing lag per date."""
     lags = landing_lag(bronze)
-    agg = lags.groupBy("landed_date").agg(
-        F.count(F.lit(1)).cast("bigint").alias("row_count"), F.avg("lag_s").alias("avg_lag_s"),
-        F.max("lag_s").alias("max_lag_s"))
-    pct = exact_percentile(lags, ["landed_date"], "lag_s", p).withColumnRenamed("_p", "p_lag_s")
-    return agg.join(pct, "landed_date", "left")
+    out = exact_percentile(lags, ["landed_date"], "lag_s", p, extra={
+        "row_count": F.count(F.lit(1)).cast("bigint"), "avg_lag_s": F.avg("lag_s"),
+        "max_lag_s": F.max("lag_s")})
+    return out.select("landed_date", "row_count", "avg_lag_s", "max_lag_s", F.col("_p").alias("p_lag_s"))
 
 
 def lag_quantiles_approx(bronze: DataFrame, qs: Sequence[float] = (0.5, 0.95, 0.99),
