@@ -28,6 +28,11 @@ READS_JOBS = {
     "column_contract_check": CURATED,
     "reconciled_pct": ("curated_transactions", FACT),
     "rls_region_manager": (FACT, CUSTOMERS),
+    "bi_dim_customers": (CUSTOMERS,),
+    "bi_dim_cards": (CARDS, CUSTOMERS),
+    "bi_fct_transactions": (FACT, CARDS, CUSTOMERS),
+    "v_customers_portfolio": (CUSTOMERS, CARDS),
+    "hash_diff_changes": ("snapshot_customers",),
     "utilized_credit": (FACT, CARDS),
     "avg_utilization_per_customer": (FACT, CUSTOMERS),
     "geo_rollup": (FACT, CUSTOMERS),
