@@ -129,7 +129,9 @@ def append_new_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     last_id = target.agg(F.max("transaction_id")).first()[0] or 0
     arrivals = read_table(spark, data_dir, "bronze_txns").where(F.col("transaction_id").isNull()) \
         .select("card_id", "merchant", "amount", "status", "_file", "_row")
-    numbered = assign_identity(arrivals, last_id, ["_file", "_row"], "transaction_id")
+    # Landing order; rows tied on (_file, _row) are ordered by their values so ids are repeatable.
+    numbered = assign_identity(arrivals, last_id, ["_file", "_row", "card_id", "merchant", "amount", "status"],
+                               "transaction_id")
     now = ts_literal(W.REPORT_NOW)
     return insert_with_defaults(
         target, numbered.select("transaction_id", "card_id", "merchant", "amount", "status"),
