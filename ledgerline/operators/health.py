@@ -48,7 +48,8 @@ def table_freshness(tables: dict[str, DataFrame], now: dt.datetime, max_age_minu
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
-    age = F.floor(F.timestamp_diff("SECOND", F.col("newest_landed_at"), ts_literal(now)) / 60).cast("bigint")
+    age = F.floor(F.timestamp_diff("MICROSECOND", F.col("newest_landed_at"), ts_literal(now))
+                  / F.lit(60_000_000)).cast("bigint")
     return out.select("table_name", "row_count", "newest_landed_at", age.alias("age_minutes"),
                       (F.col("newest_landed_at").isNull() | (age > max_age_minutes)).alias("alert"))
 

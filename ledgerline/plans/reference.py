@@ -33,6 +33,7 @@ READS_JOBS = {
     "bi_fct_transactions": (FACT, CARDS, CUSTOMERS),
     "v_customers_portfolio": (CUSTOMERS, CARDS),
     "hash_diff_changes": ("snapshot_customers",),
+    "dq_suite": ("stg_transactions", "stg_customers", "stg_cards", CUSTOMERS, CARDS, FACT),
     "utilized_credit": (FACT, CARDS),
     "avg_utilization_per_customer": (FACT, CUSTOMERS),
     "geo_rollup": (FACT, CUSTOMERS),
