@@ -146,6 +146,32 @@ def dimension(history: DataFrame, key: str, attrs: Sequence[str]) -> DataFrame:
                           F.col("valid_to").isNull().alias("is_current"))
 
 
+def attribute_spells(dim: DataFrame, key: str, attr: str) -> DataFrame:
+    """Collapse a key's consecutive versions with the same ``attr`` into spells.
+
+    A spell starts at a key's first version and wherever ``attr`` differs
+    from the previous version's (NULL equal to NULL), so a value that returns
+    after another one starts a new spell. Each spell has ``held_from`` (its
+    first version's ``valid_from``), ``held_to`` (its last version's
+    ``valid_to``, NULL while open) and the number of versions. The window
+    sees one row per version, never the facts.
+    """
+    by_key = Window.partitionBy(key).orderBy("valid_from")
+    first = F.lag("valid_from").over(by_key).isNull()
+    starts = first | ~F.col(attr).eqNullSafe(F.lag(attr).over(by_key))
+    marked = (dim.where(F.col(key).isNotNull())
+              .select(key, attr, "valid_from", "valid_to")
+              .withColumn("_start", starts.cast("int"))
+              .withColumn("_spell", F.sum("_start").over(
+                  by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    last = F.max_by(F.struct(F.col("valid_to").alias("v")), F.col("valid_from"))
+    return (marked.groupBy(key, "_spell")
+            .agg(F.first(attr).alias(attr), F.min("valid_from").alias("held_from"),
+                 last.alias("_last"), F.count(F.lit(1)).cast("bigint").alias("versions"))
+            .select(key, F.col("_spell").cast("int").alias("spell"), attr, "held_from",
+                    F.col("_last.v").alias("held_to"), "versions"))
+
+
 def current_rows(dim: DataFrame) -> DataFrame:
     """Only the current (open) version of each key."""
     return dim.where(F.col("is_current"))

@@ -22,7 +22,8 @@ READS_JOBS = {
         "landing_latency_min", "kpi_scorecard", "v_transactions_daily", "calendar_dim",
         "high_value_failed_rows")},
     **{job: (CUSTOMERS,) for job in ("active_customers", "email_format_failures", "rls_customer_state")},
-    **{job: (CARDS,) for job in ("active_cards", "v_risk_exposure", "masked_card_count", "mask_card_number")},
+    **{job: (CARDS,) for job in ("active_cards", "v_risk_exposure", "masked_card_count", "mask_card_number",
+                                 "card_owner_history")},
     "duplicate_keys": ("fct_transactions_closed_bounds",),
     "orphan_rows": CURATED,
     "column_contract_check": CURATED,

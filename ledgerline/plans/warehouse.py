@@ -247,6 +247,16 @@ def customer_net_by_holder(spark: SparkSession, data_dir: str) -> DataFrame:
                       net.alias("net_amount"))
 
 
+def card_owner_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per card, each spell of one owner with the times it held the card.
+
+    Collapses the card dimension's versions: consecutive versions with the
+    same customer_id form one spell, so an owner who gets the card back starts
+    a new spell. Audits which customer the point-in-time fact credits when.
+    """
+    return scd2.attribute_spells(card_dim(spark, data_dir), "card_id", "customer_id")
+
+
 def scd2_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlaps, multiple open versions and empty intervals of both dimensions."""
     return scd2.integrity(customer_dim(spark, data_dir), "customer_id", "customers") \

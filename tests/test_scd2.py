@@ -79,3 +79,23 @@ def test_integrity_counts_overlaps_without_pairing_rows(spark):
     row = scd2.integrity(dim, "k", "d").collect()[0]
     assert (row.keys, row.versions, row.overlapping_pairs, row.multi_open_keys, row.bad_intervals,
             row.passed) == (3, 7, 3, 1, 1, False)
+
+
+def test_owner_spells_split_on_every_change_of_owner(spark):
+    dim = spark.createDataFrame([
+        (1, 10, ts("2024-03-01"), ts("2024-03-02")),
+        (1, 10, ts("2024-03-02"), ts("2024-03-05")),   # same owner: same spell
+        (1, 20, ts("2024-03-05"), ts("2024-03-07")),
+        (1, 10, ts("2024-03-07"), None),                # owner returns: new spell, still open
+        (2, None, ts("2024-03-01"), ts("2024-03-03")),  # unknown owner is a value of its own
+        (2, None, ts("2024-03-03"), ts("2024-03-04")),
+        (2, 30, ts("2024-03-04"), ts("2024-03-09")),
+    ], "card_id long, customer_id long, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    got = rows_of(scd2.attribute_spells(dim, "card_id", "customer_id"))
+    assert got == [
+        (1, 1, 10, ts("2024-03-01"), ts("2024-03-05"), 2),
+        (1, 2, 20, ts("2024-03-05"), ts("2024-03-07"), 1),
+        (1, 3, 10, ts("2024-03-07"), None, 1),
+        (2, 1, None, ts("2024-03-01"), ts("2024-03-04"), 2),
+        (2, 2, 30, ts("2024-03-04"), ts("2024-03-09"), 1),
+    ]
