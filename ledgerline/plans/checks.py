@@ -128,6 +128,37 @@ def high_value_failed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact.where(F.col("amount") > F.lit(quality.HIGH_VALUE_LIMIT)).select(*cols)
 
 
+def fact_restatement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions a full rebuild of the fact would restate.
+
+    The run-by-run fact credits each transaction to the card holder known at
+    its run and never revisits it; a full rebuild uses the whole card history.
+    One row per non-NULL transaction_id whose credited customer differs
+    between the two (NULL equal to NULL), or that only one of them holds
+    (a transaction with no landing time enters only the full rebuild). Both
+    facts hold one row per id, so the comparison is a keyed full outer join.
+    Versions are valid from their landing time, so a holder can only change
+    for an event stamped after its own run; the audit shows whether any are.
+    """
+    cols = ["card_id", "customer_id", "event_ts", "processed_at"]
+    inc = W.fct_transactions_incremental(spark, data_dir).where(F.col("transaction_id").isNotNull()) \
+        .select("transaction_id", *[F.col(c).alias(f"i_{c}") for c in cols], F.lit(True).alias("_in_i"))
+    full = W.fact_table(spark, data_dir).where(F.col("transaction_id").isNotNull()) \
+        .select("transaction_id", *[F.col(c).alias(f"f_{c}") for c in cols], F.lit(True).alias("_in_f"))
+    both = inc.join(full, "transaction_id", "full_outer")
+    reason = (F.when(F.col("_in_f").isNull(), F.lit("only_incremental"))
+              .when(F.col("_in_i").isNull(), F.lit("only_full"))
+              .when(~F.col("i_customer_id").eqNullSafe(F.col("f_customer_id")), F.lit("holder_changed")))
+    return both.select(
+        "transaction_id",
+        F.coalesce("f_card_id", "i_card_id").alias("card_id"),
+        F.coalesce("f_event_ts", "i_event_ts").alias("event_ts"),
+        F.col("i_customer_id").alias("credited_customer_id"),
+        F.col("f_customer_id").alias("restated_customer_id"),
+        F.col("i_processed_at").alias("credited_at"),
+        reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
 def reconciled_pct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of curated transactions found in the fact with equal amount and status."""
     cur = _curated(spark, data_dir, "transactions").where(F.col("transaction_id").isNotNull()) \

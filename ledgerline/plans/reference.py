@@ -28,6 +28,7 @@ READS_JOBS = {
     "orphan_rows": CURATED,
     "column_contract_check": CURATED,
     "reconciled_pct": ("curated_transactions", FACT),
+    "fact_restatement_audit": ("fct_transactions_incremental", FACT),
     "rls_region_manager": (FACT, CUSTOMERS),
     "bi_dim_customers": (CUSTOMERS,),
     "bi_dim_cards": (CARDS, CUSTOMERS),
