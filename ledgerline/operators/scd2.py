@@ -53,10 +53,12 @@ def snapshot_step(history: DataFrame | None, source: DataFrame, key: str,
     ``ts`` closes the open version at that time and opens another, even if no
     attribute changed; an equal or older one does nothing. With
     ``invalidate_hard_deletes`` an open version whose key left the source is
-    closed at ``now``. Closed versions are never touched.
+    closed at ``now``. Closed versions are never touched. A NULL ``ts`` is
+    never newer than anything: the key counts as present, keeps its open
+    version, and opens one with NULL ``valid_from`` if it has none.
     """
     columns = [key, *attrs, ts, "valid_from", "valid_to"]
-    src = source.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).select(key, *attrs, ts)
+    src = source.where(F.col(key).isNotNull()).select(key, *attrs, ts)
     if history is None:
         return src.select(*[F.col(c) for c in (key, *attrs, ts)], F.col(ts).alias("valid_from"),
                           F.lit(None).cast("timestamp_ntz").alias("valid_to"))

@@ -52,6 +52,11 @@ def test_log_replay_equals_daily_stepwise_with_hard_deletes(spark):
         ("06", "1", 4, ts("2024-03-05 00:00"), 2, "y", ts("2024-03-05 00:00")),   # exactly at a run
         ("07", "1", 4, ts("2024-03-09 00:00"), 2, "z", ts("2024-03-09 00:00")),   # after the last run
         ("08", "1", 3, ts("2024-03-05 00:00"), 3, "q", ts("2024-03-05 00:00")),   # before-image only
+        ("09", "1", 2, ts("2024-03-01 10:00"), 4, "n", None),                     # unknown time: present
+        ("10", "1", 4, ts("2024-03-03 10:00"), 4, "m", ts("2024-03-03 10:00")),   # never newer than NULL
+        ("09", "2", 2, ts("2024-03-01 10:00"), 5, "p", ts("2024-03-01 10:00")),
+        ("11", "1", 4, ts("2024-03-02 10:00"), 5, "p2", None),                    # NULL: not newer, not gone
+        ("12", "1", 4, ts("2024-03-04 10:00"), 5, "p3", ts("2024-03-04 10:00")),  # newer than the open one
     ]
     log = spark.createDataFrame(rows, LOG)
     first, last = dt.datetime(2024, 3, 2), dt.datetime(2024, 3, 6)
