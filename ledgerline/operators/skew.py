@@ -34,9 +34,12 @@ def estimated_bytes(df: DataFrame) -> int | None:
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     """True when ``df`` is small enough to broadcast.
 
-    A small optimizer estimate settles it without a job; otherwise at most
-    ``max_rows + 1`` rows are counted.
+    ``max_rows <= 0`` turns broadcasting off. Otherwise a small optimizer
+    estimate settles it without a job, else at most ``max_rows + 1`` rows are
+    counted.
     """
+    if max_rows <= 0:
+        return False
     estimate = estimated_bytes(df)
     if estimate is not None and estimate <= BROADCAST_ESTIMATE_BYTES:
         return True

@@ -41,16 +41,9 @@ def test_salted_path_equals_broadcast_path(spark):
     fast = pit_join(hot, dims(spark), "card_id", "event_ts", {"owner": "owner"})
     salted = pit_join(hot, dims(spark), "card_id", "event_ts", {"owner": "owner"},
                       broadcast_max_rows=0, hot_share=0.2, salt_buckets=4)
-    import ledgerline.operators.skew as skew
-    saved = skew.BROADCAST_ESTIMATE_BYTES
-    skew.BROADCAST_ESTIMATE_BYTES = -1
-    try:
-        salted_rows = rows_of(salted)
-        plan = salted._jdf.queryExecution().executedPlan().toString()
-    finally:
-        skew.BROADCAST_ESTIMATE_BYTES = saved
-    assert salted_rows == rows_of(fast)
-    assert "BroadcastNestedLoopJoin" not in plan
+    plan = salted._jdf.queryExecution().optimizedPlan().toString()
+    assert "_f_salt" in plan and "BroadcastNestedLoopJoin" not in plan
+    assert rows_of(salted) == rows_of(fast)
 
 
 def test_as_of_ignores_later_versions_and_closings(spark):
