@@ -46,3 +46,25 @@ def test_exact_percentile_of_whole_frame(spark):
     df = spark.createDataFrame([(v,) for v in values], "v double")
     got = exact_percentile(df, [], "v", 0.95, accuracy=5).collect()
     assert len(got) == 1 and got[0]["_p"] == pytest.approx(brute(values, 0.95, True))
+
+
+def test_sketch_quantiles_stay_within_their_rank_error(spark):
+    import datetime as dt
+
+    from ledgerline.operators.health import lag_quantiles_approx
+    rng = random.Random(5)
+    base = dt.datetime(2024, 3, 1, 12)
+    rows = [(base - dt.timedelta(seconds=rng.randrange(1, 5000)), base) for _ in range(2000)]
+    rows += [(base + dt.timedelta(seconds=30), base), (None, base), (base, None)]   # negative lag, unknown times
+    df = spark.createDataFrame(rows, "event_ts timestamp_ntz, landed_at timestamp_ntz")
+    accuracy = 100
+    got = lag_quantiles_approx(df, (0.5, 0.95, 0.99), accuracy).collect()
+    lags = sorted((t - e).total_seconds() for e, t in rows if e is not None and t is not None)
+    n = len(lags)
+    assert len(got) == 1 and got[0]["row_count"] == n
+    for q, name in ((0.5, "p50_lag_s"), (0.95, "p95_lag_s"), (0.99, "p99_lag_s")):
+        value = got[0][name]
+        below = sum(v < value for v in lags)
+        upto = sum(v <= value for v in lags)
+        target = q * n
+        assert below - n / accuracy - 1 <= target <= upto + n / accuracy + 1, (name, value)
