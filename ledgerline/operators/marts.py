@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.keys import surrogate_key
 from ledgerline.functions.text import mask_card_number, status_is
 from ledgerline.functions.timeexpr import as_utc_instant
-from ledgerline.operators.skew import lookup_join
+from ledgerline.operators.skew import lookup_join, semi_join
 from ledgerline.operators.temporal import pit_join
 
 # Role the BI model connects with.
@@ -72,12 +72,23 @@ def transactions_daily(fact: DataFrame, merchant_codes: DataFrame, products: Dat
 
 
 def customers_portfolio(current_customers: DataFrame, current_cards: DataFrame, role: str) -> DataFrame:
-    """Current customers with their current cards (customers without cards kept once)."""
+    """Current customers with their current cards (customers without cards kept once).
+
+    The cards are the large, possibly skewed side (one corporate customer can
+    hold a third of all cards), so each card looks up its customer (a
+    size-checked broadcast, else a join with the hot customers salted), and
+    customers without a current card are added by an anti join on the
+    cards' distinct owners.
+    """
+    people = current_customers.select("customer_id", "full_name", "state_code")
     cards = current_cards.select("customer_id", "card_id",
                                  mask_card_number("card_number", role).alias("masked_pan"),
                                  F.col("status").alias("card_status"), "credit_limit", "available_limit")
-    return current_customers.select("customer_id", "full_name", "state_code") \
-        .join(cards, "customer_id", "left")
+    card_cols = [c for c in cards.columns if c != "customer_id"]
+    owned = lookup_join(cards.where(F.col("customer_id").isNotNull()), people, "customer_id", how="inner")
+    without = semi_join(people, cards, "customer_id", anti=True).select(
+        *people.columns, *[F.lit(None).cast(cards.schema[c].dataType).alias(c) for c in card_cols])
+    return owned.select(*people.columns, *card_cols).unionByName(without)
 
 
 def risk_exposure(current_cards: DataFrame) -> DataFrame:
