@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.timeexpr import ts_literal
 from ledgerline.operators import skew
 
-# Stand-in end of an open version, as the reference fact model writes it.
+# Stand-in end of an open version in the fact's validity test (2999-12-31).
 OPEN_END = dt.datetime(2999, 12, 31)
 
 
