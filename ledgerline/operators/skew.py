@@ -67,14 +67,18 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
 
 
 def salt_probe(df: DataFrame, key: str, hot: list, buckets: int = SALT_BUCKETS,
-               salt_col: str = "_salt") -> DataFrame:
-    """Give rows of hot keys a deterministic salt in [0, buckets); others get 0."""
+               salt_col: str = "_salt", seed: int = 17) -> DataFrame:
+    """Give rows of hot keys a salt in [0, buckets); others get 0.
+
+    The salt is a seeded random number, not a hash of the row, so a hot key
+    whose rows are many identical copies is spread over the buckets as well.
+    Any salt is correct (the build side holds every bucket); Spark treats the
+    shuffle as indeterminate and re-runs it whole if a map output is lost.
+    """
     if not hot:
         return df.withColumn(salt_col, F.lit(0))
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
-    return df.withColumn(
-        salt_col,
-        F.when(F.col(key).isin(hot), F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0)))
+    salt = (F.rand(seed) * F.lit(buckets)).cast("int")
+    return df.withColumn(salt_col, F.when(F.col(key).isin(hot), salt).otherwise(F.lit(0)))
 
 
 def salt_build(df: DataFrame, key: str, hot: list, buckets: int = SALT_BUCKETS,

@@ -39,3 +39,14 @@ def test_semi_and_anti_join_keep_column_order_and_ignore_null_keys(spark):
     assert kept.columns == ["id", "merchant", "amount"] == dropped.columns
     assert kept.count() == 60
     assert sorted(r["id"] for r in dropped.collect()) == [100, 101, 102, 103]
+
+
+def test_copies_of_one_hot_row_spread_over_salt_buckets(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerline.operators.skew import salt_probe
+    copies = spark.createDataFrame([(1, "hot", 5)] * 200, FACTS)   # one row repeated
+    salted = salt_probe(copies, "merchant", ["hot"], buckets=8)
+    assert salted.select(F.countDistinct("_salt")).first()[0] > 1
+    assert lookup_join(copies, codes(spark), "merchant", max_rows=0, buckets=8, share=0.2).count() == 200
+
