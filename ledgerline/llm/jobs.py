@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import exact_dedup, mixing, near_dedup, packing, quality
+from ledgerline.llm import (exact_dedup, lattice_lm, mixing, near_dedup, packing, pages, privacy, quality,
+                            token_counts)
 from ledgerline.llm.tokens import tokenizer_path
 from ledgerline.sources.tables import table_path
 
@@ -43,3 +44,23 @@ def pack_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = N
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates each document belongs to: four-word shingles, 85 % similar or more."""
     return near_dedup.near_duplicate_groups(_read(spark, data_dir, "documents"), words=4, percent=85).drop("row_key")
+
+
+def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every web page and its length in characters."""
+    return pages.extract_main_text(_read(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def locate_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, and terms that give it away."""
+    return privacy.span_digests(privacy.find_personal_data(_read(spark, data_dir, "documents")))
+
+
+def count_document_tokens(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Tokens of every document under a unigram vocabulary."""
+    return token_counts.count_tokens(_read(spark, data_dir, "documents"), vocabulary or tokenizer_path("piece_bpe_32k.model"))
+
+
+def score_documents(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Log probability of every document under the subword lattice and under a plain word model."""
+    return lattice_lm.score_texts(_read(spark, data_dir, "documents"), vocabulary or tokenizer_path("piece_bpe_32k.model"))
