@@ -26,12 +26,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tokens import WordEncoder
+from ledgerline.llm.tokens import word_encoder
 from ledgerline.sources.store import materialize
 
 SEQUENCE_TOKENS = 4096
 END_TOKEN = 1
 GROUP_PIECES = 8192
+#: Pieces a task hands back to Spark together.
+PIECES_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -51,21 +53,27 @@ class Capacities:
 
 def token_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS, end: int = END_TOKEN) -> DataFrame:
     """Pieces of at most ``size`` tokens: doc_id, piece, start, length, ids (little-endian unsigned 32-bit)."""
+    def table(ids: pa.Array, row: list[int], start: list[int], parts: list[bytes]) -> pa.RecordBatch:
+        starts = np.array(start, np.int64)
+        return pa.RecordBatch.from_arrays(
+            [ids.take(pa.array(row, pa.int64())), pa.array((starts // size).astype(np.int32)), pa.array(starts),
+             pa.array(np.fromiter(map(len, parts), np.int64, len(parts)) // 4), pa.array(parts, pa.binary())],
+            names=["doc_id", "piece", "start", "length", "ids"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         for batch in batches:
-            row, start, ids = [], [], []
+            row, start, parts = [], [], []
             for k, found in enumerate(encoder.encode(batch.column("text"))):
                 whole = np.append(found, end).astype("<u4")
                 for a in range(0, len(whole), size):
                     row.append(k)
                     start.append(a)
-                    ids.append(whole[a:a + size].tobytes())
-            starts = np.array(start, np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(row, pa.int64())), pa.array((starts // size).astype(np.int32)), pa.array(starts),
-                 pa.array(np.fromiter(map(len, ids), np.int64, len(ids)) // 4), pa.array(ids, pa.binary())],
-                names=["doc_id", "piece", "start", "length", "ids"])
+                    parts.append(whole[a:a + size].tobytes())
+                if len(parts) >= PIECES_AT_ONCE:
+                    yield table(batch.column("doc_id"), row, start, parts)
+                    row, start, parts = [], [], []
+            yield table(batch.column("doc_id"), row, start, parts)
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, piece int, start long, length long, ids binary")
 

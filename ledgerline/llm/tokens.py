@@ -1,7 +1,7 @@
-"""Token ids of whole texts, encoding each distinct word once per task.
+"""Token ids of whole texts, encoding each distinct word once per worker.
 
 The tokenizers this serves split a text at white space before anything else, so
-the ids of a text are the ids of its words in order. Words repeat a lot: a task
+the ids of a text are the ids of its words in order. Words repeat a lot: a worker
 hashes all words of a batch, has the tokenizer encode only those it has not
 met, and puts the ids of each text together by array lookups.
 """
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import repeat
 
 import numpy as np
@@ -17,8 +18,9 @@ import pyarrow as pa
 
 from ledgerline.llm.words import chunks, hash_words, utf8_buffers, word_spans
 
-#: Words whose ids a task remembers before it starts afresh.
-MAX_REMEMBERED = 400_000
+#: Words whose ids a worker remembers before it starts afresh, and words it encodes at once.
+MAX_REMEMBERED = 1_000_000
+ENCODE_AT_ONCE = 4096
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -41,6 +43,10 @@ class WordEncoder:
         self.starts, self.lengths = np.zeros(1 << 14, np.int64), np.zeros(1 << 14, np.int64)
 
     def _learn(self, hashes: np.ndarray, texts: list[str]) -> None:
+        for a in range(0, len(texts), ENCODE_AT_ONCE):
+            self._learn_some(hashes[a:a + ENCODE_AT_ONCE], texts[a:a + ENCODE_AT_ONCE])
+
+    def _learn_some(self, hashes: np.ndarray, texts: list[str]) -> None:
         found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         ids = np.fromiter((i for word in found for i in word), np.uint32, int(lengths.sum()))
@@ -76,3 +82,9 @@ class WordEncoder:
             ids = self.pool[np.repeat(self.starts[slots] - total[:-1], lengths) + np.arange(total[-1])]
             for a, b in zip(total[bounds[:-1]], total[bounds[1:]]):
                 yield ids[a:b]
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The worker's encoder for a tokenizer file; tasks that follow each other on a worker share what it remembers."""
+    return WordEncoder(path)
