@@ -11,9 +11,12 @@ How the join works:
   reach the threshold share a shingle within the first few of each, so only
   those are indexed. How common a shingle is comes from a table of counts by
   hash bucket, of fixed size, over all documents.
+* A shingle met only once links nothing and is dropped. Only rare shingles need
+  that check; common ones are kept as they are, so no long list meets in a task.
 * Index lists are cut into blocks by set size and position. Size and position
   bound how much two sets can share, so whole blocks are skipped.
-* Sets share answers. Every set is first compared with the leader of its lists.
+* Sets share answers. Every set is first compared with the leader of its lists,
+  the earliest document, which is the likeliest original of the copies.
   What a verified leader links to, the set reaches through it, so its own
   answer is completed only by the list members outside of the leader's group.
 
@@ -33,12 +36,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.llm.scratch import Scratch
 from ledgerline.llm.words import batch_words, window_hashes
 from ledgerline.operators.skew import broadcast_if_small
-from ledgerline.sources.store import materialize
 
 WORDS = 5
 PERCENT = 80
@@ -46,6 +49,8 @@ PERCENT = 80
 #: Buckets of the table of shingle counts, and the slices in which tasks add them up.
 BUCKETS = 1 << 20
 SLICES = 256
+#: A shingle is common when its bucket holds so many times the mean, and so many more.
+COMMON_TIMES, COMMON_MORE = 4, 1000
 #: Most keys (one 64-bit number each) that are sent to every executor; beyond that the join shuffles.
 BROADCAST_KEYS = 1_000_000
 
@@ -92,27 +97,32 @@ def shingle_counts(docs: DataFrame, words: int) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, counts: np.ndarray, words: int, percent: int) -> DataFrame:
-    """Per document: row_key, doc_id, n_shingles, set_id and the indexed shingles, rarest first."""
+    """Per document: row_key, doc_id, n_shingles, set_id, the indexed shingles, rarest first, and how many of those are not common."""
+    common = int(counts.mean() * COMMON_TIMES) + COMMON_MORE
     shared = docs.sparkSession.sparkContext.broadcast(counts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, ids, lengths, indexed = [], [], [], []
+            sizes, ids, lengths, indexed, rare = [], [], [], [], []
             for found in shingle_sets(batch.column("text"), words):
                 n = len(found)
                 sizes.append(n)
                 ids.append(int.from_bytes(hashlib.blake2b(found.tobytes(), digest_size=8).digest(), "little", signed=True) if n else None)
-                first = found[np.argsort(shared.value[_bucket(found)], kind="stable")[:n + (-percent * n) // 100 + 1]] if n else found
+                often = shared.value[_bucket(found)]
+                order = np.argsort(often, kind="stable")[:n + (-percent * n) // 100 + 1 if n else 0]
+                first = found[order]
+                rare.append(int(np.searchsorted(often[order], common)))
                 lengths.append(len(first))
                 indexed.append(first.view(np.int64))
             offsets = np.concatenate(([0], np.cumsum(np.array(lengths, np.int64)))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row_key"), batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(indexed) if indexed else [], pa.int64()))],
-                names=["row_key", "doc_id", "n_shingles", "set_id", "indexed"])
+                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(indexed) if indexed else [], pa.int64())),
+                 pa.array(rare, pa.int64())],
+                names=["row_key", "doc_id", "n_shingles", "set_id", "indexed", "rare"])
 
     return docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", "text").mapInArrow(
-        run, "row_key long, doc_id long, n_shingles long, set_id long, indexed array<long>")
+        run, "row_key long, doc_id long, n_shingles long, set_id long, indexed array<long>, rare long")
 
 
 def _can_link(percent: int, n: str, at: str, m: str, there: str) -> Column:
@@ -121,7 +131,7 @@ def _can_link(percent: int, n: str, at: str, m: str, there: str) -> Column:
                   f"{100 + percent} * least({n} - {at}, {m} - {there}) >= {percent} * ({n} + {m})")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
+def _verified(scratch: Scratch, pairs: DataFrame, docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) of classes whose full sets reach the threshold."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,15 +139,15 @@ def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, words: int,
             yield pa.RecordBatch.from_arrays([batch.column("set_id"), pa.array(sets, pa.list_(pa.int64()))], names=["set_id", "shingles"])
 
     needed = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    keys = materialize(classes.join(broadcast_if_small(needed, BROADCAST_KEYS), "set_id").select("set_id", "row_key"), "needed")
-    sets = materialize(docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "text")
+    keys = scratch.keep(classes.join(broadcast_if_small(needed, BROADCAST_KEYS), "set_id").select("set_id", "row_key"), "needed")
+    sets = scratch.keep(docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "text")
                        .join(broadcast_if_small(keys, BROADCAST_KEYS), "row_key").select("set_id", "text")
                        .mapInArrow(run, "set_id long, shingles array<long>"), "sets").dropDuplicates(["set_id"])
     both = (pairs.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("_of_a")), "a")
             .join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("_of_b")), "b")
             .select("a", "b", F.size("_of_a").alias("n"), F.size("_of_b").alias("m"),
                     F.size(F.array_intersect("_of_a", "_of_b")).alias("common")))
-    return materialize(both.where(f"100 * common >= {percent} * (n + m - common)").select("a", "b"), "links")
+    return scratch.keep(both.where(f"100 * common >= {percent} * (n + m - common)").select("a", "b"), "links")
 
 
 def _blocks(percent: int, index: DataFrame) -> DataFrame:
@@ -155,7 +165,7 @@ def _probes(percent: int, entries: DataFrame) -> DataFrame:
             .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.floor(F.log2(F.col("_furthest") + 1))))).drop("_furthest"))
 
 
-def connected(links: DataFrame) -> DataFrame:
+def connected(scratch: Scratch, links: DataFrame) -> DataFrame:
     """(node, root) for every node of the links (a, b); nodes reachable from each other share a root.
 
     Every round points each node at its smallest neighbour and contracts the links accordingly, which at
@@ -164,11 +174,11 @@ def connected(links: DataFrame) -> DataFrame:
     nodes = None
     while not links.isEmpty():
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        step = materialize(both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("to")), "steps")
+        step = scratch.keep(both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("to")), "steps")
         moved = step.withColumnRenamed("a", "root")
-        nodes = step.select(F.col("a").alias("node"), F.col("to").alias("root")) if nodes is None else materialize(
+        nodes = step.select(F.col("a").alias("node"), F.col("to").alias("root")) if nodes is None else scratch.keep(
             nodes.join(moved, "root", "left").select("node", F.coalesce("to", "root").alias("root")), "roots")
-        links = materialize(links.join(step.withColumnRenamed("to", "x"), "a").join(
+        links = scratch.keep(links.join(step.withColumnRenamed("to", "x"), "a").join(
             step.select(F.col("a").alias("b"), F.col("to").alias("y")), "b")
             .where("x <> y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "links")
     return nodes if nodes is not None else links.select(F.col("a").alias("node"), F.col("b").alias("root"))
@@ -176,48 +186,48 @@ def connected(links: DataFrame) -> DataFrame:
 
 def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """One row per document: row_key, doc_id, n_shingles, component_id (smallest id of its group)."""
-    rows = materialize(signatures(docs, shingle_counts(docs, words), words, percent), "signatures")
-    classes = materialize(rows.where("set_id IS NOT NULL").groupBy("set_id").agg(
+    scratch = Scratch(docs.sparkSession)
+    rows = scratch.keep(signatures(docs, shingle_counts(docs, words), words, percent), "signatures")
+    classes = scratch.keep(rows.where("set_id IS NOT NULL").groupBy("set_id").agg(
         F.min("doc_id").alias("first_doc"), F.first("row_key").alias("row_key"),
-        F.first("n_shingles").alias("n"), F.first("indexed").alias("indexed")), "classes")
-    entries = classes.select("set_id", "n", F.posexplode("indexed").alias("at", "shingle"))
-    met = entries.groupBy("shingle").count().where("count > 1").select("shingle")
-    index = materialize(entries.join(broadcast_if_small(materialize(met, "met"), BROADCAST_KEYS), "shingle"), "index")
+        F.first("n_shingles").alias("n"), F.first("indexed").alias("indexed"), F.first("rare").alias("rare")), "classes")
+    entries = classes.select("set_id", "first_doc", "n", "rare", F.posexplode("indexed").alias("at", "shingle"))
+    rare = entries.where("at < rare").withColumn("_met", F.count("*").over(Window.partitionBy("shingle"))).where("_met > 1")
+    index = scratch.keep(entries.where("at >= rare").unionByName(rare.drop("_met")).drop("rare"), "index")
 
-    leaders = index.groupBy("shingle").agg(F.min(F.struct("set_id", "n", "at")).alias("l"))
-    first = materialize(index.join(leaders, "shingle").where("set_id <> l.set_id")
+    leaders = index.groupBy("shingle").agg(F.min(F.struct("first_doc", "set_id", "n", "at")).alias("l"))
+    first = scratch.keep(index.join(leaders, "shingle").where("set_id <> l.set_id")
                         .where(_can_link(percent, "n", "at", "l.n", "l.at"))
                         .select(F.col("l.set_id").alias("a"), F.col("set_id").alias("b")).distinct(), "pairs")
-    links = _verified(first, docs, classes, words, percent)
+    links = _verified(scratch, first, docs, classes, words, percent)
 
-    led = links.groupBy("b").agg(F.min("a").alias("leader"))
-    upper = led.select(F.col("b").alias("leader"), F.col("leader").alias("top"))
-    led = materialize(led.join(upper, "leader", "left").select(F.col("b").alias("set_id"), F.coalesce("top", "leader").alias("group")), "led")
+    led = connected(scratch, links).select(F.col("node").alias("set_id"), F.col("root").alias("group"))
     known = _blocks(percent, index.join(broadcast_if_small(led, BROADCAST_KEYS), "set_id", "left")
                     .withColumn("group", F.coalesce("group", "set_id")))
     main = (known.groupBy("shingle", "group").count().groupBy("shingle")
             .agg(F.max_by("group", F.struct("count", "group")).alias("main"), F.count("*").alias("groups"))
             .where("groups > 1").select("shingle", "main"))
-    open_lists = materialize(known.join(broadcast_if_small(materialize(main, "main"), BROADCAST_KEYS), "shingle"), "open")
+    open_lists = scratch.keep(known.join(broadcast_if_small(scratch.keep(main, "main"), BROADCAST_KEYS), "shingle"), "open")
     probes = _probes(percent, open_lists.where("group <> main")).select(
         "shingle", "band", "block", *[F.col(c).alias(f"p_{c}") for c in ("set_id", "n", "at", "group")])
     rest = (open_lists.join(probes, ["shingle", "band", "block"]).where("group <> p_group")
             .where(_can_link(percent, "n", "at", "p_n", "p_at"))
             .select(F.least("set_id", "p_set_id").alias("a"), F.greatest("set_id", "p_set_id").alias("b")).distinct())
-    links = links.unionByName(_verified(materialize(rest.join(first, ["a", "b"], "left_anti"), "pairs"), docs, classes, words, percent))
+    links = links.unionByName(_verified(scratch, scratch.keep(rest.join(first, ["a", "b"], "left_anti"), "pairs"), docs, classes, words, percent))
 
-    roots = connected(links)
+    roots = connected(scratch, links)
     members = roots.join(classes.select(F.col("set_id").alias("node"), "first_doc"), "node")
     named = members.join(members.groupBy("root").agg(F.min("first_doc").alias("_named")), "root").select(F.col("node").alias("set_id"), "_named")
     groups = classes.select("set_id", "first_doc").join(named, "set_id", "left") \
         .select("set_id", F.coalesce("_named", "first_doc").alias("component_id"))
-    return rows.join(groups, "set_id", "left").select(
-        "row_key", "doc_id", "n_shingles", F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+    return scratch.finish(rows.join(groups, "set_id", "left").select(
+        "row_key", "doc_id", "n_shingles", F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
+        .alias("component_id")), "near_duplicate_groups")
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """The documents with the smallest id of each group, with all their columns."""
-    gone = materialize(near_duplicate_groups(docs, words, percent).where("doc_id <> component_id OR doc_id IS NULL AND component_id IS NOT NULL")
-                       .select("row_key"), "near_copies")
+    gone = near_duplicate_groups(docs, words, percent).where(
+        "doc_id <> component_id OR doc_id IS NULL AND component_id IS NOT NULL").select("row_key")
     return (docs.withColumn("_row_key", F.xxhash64("doc_id", "text"))
             .join(broadcast_if_small(gone.distinct(), BROADCAST_KEYS), F.col("_row_key") == F.col("row_key"), "left_anti").drop("_row_key"))
