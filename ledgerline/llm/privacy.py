@@ -105,9 +105,7 @@ def revealing_terms(scratch: Scratch, docs: DataFrame, found: DataFrame) -> Data
     contexts = held.select("entity", around.alias("context")).distinct()
     met = scratch.keep(contexts.select("entity", F.explode(_words(F.col("context"))).alias("term"))
                        .groupBy("entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= MIN_CONTEXTS), "met_terms")
-    terms = met.select("term").distinct()
-    everywhere = (docs.select(F.explode(_words(F.col("text"))).alias("term"))
-                  .join(broadcast_if_small(terms, BROADCAST_PAIRS), "term", "left_semi").groupBy("term").agg(F.count("*").alias("with_term")))
+    everywhere = docs.select(F.explode(_words(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
     entities = held.groupBy("entity").agg(F.countDistinct("_row").alias("with_entity"))
     near = (held.select("entity", "_row", F.explode(_words(around)).alias("term"))
             .join(broadcast_if_small(met, BROADCAST_PAIRS), ["entity", "term"], "left_semi").distinct().groupBy("entity", "term").agg(F.count("*").alias("with_both")))
