@@ -15,10 +15,10 @@ _EPOCH = dt.datetime(1970, 1, 1)
 
 
 def ts_literal(value: dt.datetime | str) -> Column:
-    """A zone-less timestamp literal."""
+    """A zone-less timestamp literal; passed as text, so the session's time zone cannot shift it."""
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def epoch_micros(col: Column | str) -> Column:

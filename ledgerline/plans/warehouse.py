@@ -135,8 +135,10 @@ def fact_table(spark: SparkSession, data_dir: str, now: dt.datetime = REPORT_NOW
 def _curated_stream(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     table, key, _ = ENTITIES[entity]
     root = new_run_folder(spark, f"curated_{entity}")
-    return run_curated_stream(spark, data_dir, schemas.TABLES[table], key, f"{root}/table",
-                              f"{root}/checkpoint", REPORT_NOW, file_glob=f"{table}.parquet")
+    # A pattern that only this table fits: a stream then reads it as one file or as a folder of part files.
+    source = f"{data_dir.rstrip('/')}/{table}.parque[t]"
+    return run_curated_stream(spark, source, schemas.TABLES[table], key, f"{root}/table",
+                              f"{root}/checkpoint", REPORT_NOW)
 
 
 def curated_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,20 +5,31 @@ checkpoint, so every micro-batch holds only rows not consumed before, and a
 restart resumes after the last committed offset. Each micro-batch is merged
 into the curated table with ``merge_newest`` and written as a new version
 numbered after the batch; a retried batch finds its version committed and
-does nothing, so the sink is idempotent. No watermark is used: late landings
+does nothing, so the sink is idempotent. Batches are counted from the version
+the table had when their checkpoint was first used, so a new checkpoint on an
+existing table adds to it. No watermark is used: late landings
 are ordinary rows, and the merge keeps the latest landed row per key.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerline.operators.merge import merge_newest, stamp_missing_time
-from ledgerline.sources.store import VersionedTable
+from ledgerline.sources.store import VersionedTable, path_exists, write_parquet
+
+
+def _first_version(spark: SparkSession, table: VersionedTable, checkpoint: str) -> int:
+    """The table's version when this checkpoint was first used, noted beside the table."""
+    note = f"{table.root}/stream-{hashlib.sha256(checkpoint.encode()).hexdigest()[:16]}"
+    if not path_exists(spark, f"{note}/_SUCCESS"):
+        write_parquet(spark.createDataFrame([(table.latest_version() or 0,)], "version long"), note)
+    return spark.read.parquet(note).first()[0]
 
 
 def start_curated_stream(spark: SparkSession, source_dir: str, schema: StructType, key: str,
@@ -34,6 +45,8 @@ def start_curated_stream(spark: SparkSession, source_dir: str, schema: StructTyp
     table = VersionedTable(spark, table_root)
     table.create_if_absent(spark.createDataFrame([], schema))
 
+    first = _first_version(spark, table, checkpoint)
+
     reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
@@ -42,7 +55,7 @@ def start_curated_stream(spark: SparkSession, source_dir: str, schema: StructTyp
     stream = reader.parquet(source_dir)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
+        version = first + batch_id + 1
         if table.is_committed(version):
             return
         previous = table.latest(before=version)

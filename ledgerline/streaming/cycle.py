@@ -18,6 +18,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.timeexpr import ts_literal
 from ledgerline.operators import scd2
 from ledgerline.operators.merge import incremental_merge, merge_newest, stamp_missing_time
 from ledgerline.plans import warehouse as W
@@ -66,7 +67,7 @@ def run_cycle(spark: SparkSession, state: WarehouseState, batch: Mapping[str, Da
     report = suite(staging["transactions"], staging["customers"], staging["cards"],
                    dims["customers"], dims["cards"], fact, now)
     return state.table("dq_report").commit(
-        report.withColumn("cycle", F.lit(cycle)).withColumn("run_at", F.lit(now).cast("timestamp_ntz")),
+        report.withColumn("cycle", F.lit(cycle)).withColumn("run_at", ts_literal(now)),
         cycle)
 
 
@@ -75,9 +76,9 @@ def batch_between(feed: DataFrame, after: dt.datetime | None, upto: dt.datetime
     """Bronze rows landed in ``(after, upto]``; optionally also rows with no landing time."""
     cond = F.lit(True)
     if after is not None:
-        cond = cond & (F.col("landed_at") > F.lit(after).cast("timestamp_ntz"))
+        cond = cond & (F.col("landed_at") > ts_literal(after))
     if upto is not None:
-        cond = cond & (F.col("landed_at") <= F.lit(upto).cast("timestamp_ntz"))
+        cond = cond & (F.col("landed_at") <= ts_literal(upto))
     if include_unknown:
         cond = cond | F.col("landed_at").isNull()
     return feed.where(cond)
