@@ -10,10 +10,16 @@ same code works on HDFS, object stores and local disks.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.session import new_run_folder
 
+#: Makes Spark remove the shuffle files of a query as soon as it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -33,11 +39,23 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory()]
 
 
+@contextmanager
+def _shuffle_files_removed(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write ``df``. Its shuffle files go right after: later steps read the written table, not the plan."""
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    with _shuffle_files_removed(df.sparkSession):
+        writer.parquet(path)
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
