@@ -13,6 +13,9 @@ How the join works:
   hash bucket, of fixed size, over all documents.
 * A shingle met only once links nothing and is dropped. Only rare shingles need
   that check; common ones are kept as they are, so no long list meets in a task.
+* Every set has a small sketch: the parity of its shingles by hash bucket. The
+  buckets in which two sketches differ are at most as many as the shingles in
+  which the sets differ, so pairs that differ in too many are left out unread.
 * Index lists are cut into blocks by set size and position. Size and position
   bound how much two sets can share, so whole blocks are skipped.
 * Sets share answers. Every set is first compared with the leader of its lists,
@@ -51,6 +54,10 @@ BUCKETS = 1 << 20
 SLICES = 256
 #: A shingle is common when its bucket holds so many times the mean, and so many more.
 COMMON_TIMES, COMMON_MORE = 4, 1000
+#: 64-bit parts of a set's sketch.
+SKETCH = 4
+#: Most sketches that are sent to every executor; beyond that the join shuffles.
+BROADCAST_SKETCHES = 100_000
 #: Most keys (one 64-bit number each) that are sent to every executor; beyond that the join shuffles.
 BROADCAST_KEYS = 1_000_000
 
@@ -67,6 +74,12 @@ def _bucket(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - BUCKETS.bit_length() + 1)).astype(np.int64)
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """The parity of how many shingles fall into each of 64 * SKETCH buckets."""
+    odd = np.bincount((shingles & np.uint64(64 * SKETCH - 1)).astype(np.int64), minlength=64 * SKETCH) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def shingle_counts(docs: DataFrame, words: int) -> np.ndarray:
     """How many shingles of the corpus fall into each bucket; the table's size is fixed."""
     width = BUCKETS // SLICES
@@ -97,17 +110,18 @@ def shingle_counts(docs: DataFrame, words: int) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, counts: np.ndarray, words: int, percent: int) -> DataFrame:
-    """Per document: row_key, doc_id, n_shingles, set_id, the indexed shingles, rarest first, and how many of those are not common."""
+    """Per document: row_key, doc_id, n_shingles, set_id, sketch, the indexed shingles, rarest first, and how many of those are not common."""
     common = int(counts.mean() * COMMON_TIMES) + COMMON_MORE
     shared = docs.sparkSession.sparkContext.broadcast(counts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, ids, lengths, indexed, rare = [], [], [], [], []
+            sizes, ids, sketches, lengths, indexed, rare = [], [], [], [], [], []
             for found in shingle_sets(batch.column("text"), words):
                 n = len(found)
                 sizes.append(n)
                 ids.append(int.from_bytes(hashlib.blake2b(found.tobytes(), digest_size=8).digest(), "little", signed=True) if n else None)
+                sketches.append(_sketch(found))
                 often = shared.value[_bucket(found)]
                 order = np.argsort(often, kind="stable")[:n + (-percent * n) // 100 + 1 if n else 0]
                 first = found[order]
@@ -117,12 +131,13 @@ def signatures(docs: DataFrame, counts: np.ndarray, words: int, percent: int) ->
             offsets = np.concatenate(([0], np.cumsum(np.array(lengths, np.int64)))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row_key"), batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
+                 pa.array(sketches, pa.list_(pa.int64())),
                  pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(indexed) if indexed else [], pa.int64())),
                  pa.array(rare, pa.int64())],
-                names=["row_key", "doc_id", "n_shingles", "set_id", "indexed", "rare"])
+                names=["row_key", "doc_id", "n_shingles", "set_id", "sketch", "indexed", "rare"])
 
     return docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", "text").mapInArrow(
-        run, "row_key long, doc_id long, n_shingles long, set_id long, indexed array<long>, rare long")
+        run, "row_key long, doc_id long, n_shingles long, set_id long, sketch array<long>, indexed array<long>, rare long")
 
 
 def _can_link(percent: int, n: str, at: str, m: str, there: str) -> Column:
@@ -131,6 +146,20 @@ def _can_link(percent: int, n: str, at: str, m: str, there: str) -> Column:
                   f"{100 + percent} * least({n} - {at}, {m} - {there}) >= {percent} * ({n} + {m})")
 
 
+def _alike(percent: int, n: str, sketch: str, m: str, other: str) -> Column:
+    """Whether sets of n and m shingles with these sketches can reach the threshold."""
+    differ = " + ".join(f"bit_count({sketch}[{k}] ^ {other}[{k}])" for k in range(SKETCH))
+    return F.expr(f"{100 + percent} * ({differ}) <= {100 - percent} * ({n} + {m})")
+
+
+def _plausible(percent: int, pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs (a, b) of classes whose sketches are alike."""
+    sketches = broadcast_if_small(classes.select("set_id", "n", "sketch"), BROADCAST_SKETCHES)
+    for side in ("a", "b"):
+        pairs = pairs.join(sketches.select(F.col("set_id").alias(side), F.col("n").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}")), side)
+    return pairs.where(_alike(percent, "n_a", "sketch_a", "n_b", "sketch_b")).select("a", "b")
+
+
 def _verified(scratch: Scratch, pairs: DataFrame, docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) of classes whose full sets reach the threshold."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,12 +171,15 @@ def _verified(scratch: Scratch, pairs: DataFrame, docs: DataFrame, classes: Data
     keys = scratch.keep(classes.join(broadcast_if_small(needed, BROADCAST_KEYS), "set_id").select("set_id", "row_key"), "needed")
     sets = scratch.keep(docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "text")
                        .join(broadcast_if_small(keys, BROADCAST_KEYS), "row_key").select("set_id", "text")
-                       .mapInArrow(run, "set_id long, shingles array<long>"), "sets").dropDuplicates(["set_id"])
-    both = (pairs.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("_of_a")), "a")
-            .join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("_of_b")), "b")
+                       .mapInArrow(run, "set_id long, shingles array<long>"), "sets")
+    once = sets.dropDuplicates(["set_id"])
+    both = (pairs.join(once.select(F.col("set_id").alias("a"), F.col("shingles").alias("_of_a")), "a")
+            .join(once.select(F.col("set_id").alias("b"), F.col("shingles").alias("_of_b")), "b")
             .select("a", "b", F.size("_of_a").alias("n"), F.size("_of_b").alias("m"),
                     F.size(F.array_intersect("_of_a", "_of_b")).alias("common")))
-    return scratch.keep(both.where(f"100 * common >= {percent} * (n + m - common)").select("a", "b"), "links")
+    links = scratch.keep(both.where(f"100 * common >= {percent} * (n + m - common)").select("a", "b"), "links")
+    scratch.release(keys, sets)
+    return links
 
 
 def _blocks(percent: int, index: DataFrame) -> DataFrame:
@@ -187,18 +219,23 @@ def connected(scratch: Scratch, links: DataFrame) -> DataFrame:
 def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """One row per document: row_key, doc_id, n_shingles, component_id (smallest id of its group)."""
     scratch = Scratch(docs.sparkSession)
-    rows = scratch.keep(signatures(docs, shingle_counts(docs, words), words, percent), "signatures")
-    classes = scratch.keep(rows.where("set_id IS NOT NULL").groupBy("set_id").agg(
-        F.min("doc_id").alias("first_doc"), F.first("row_key").alias("row_key"),
-        F.first("n_shingles").alias("n"), F.first("indexed").alias("indexed"), F.first("rare").alias("rare")), "classes")
-    entries = classes.select("set_id", "first_doc", "n", "rare", F.posexplode("indexed").alias("at", "shingle"))
+    signed = scratch.keep(signatures(docs, shingle_counts(docs, words), words, percent), "signatures")
+    rows = scratch.keep(signed.select("row_key", "doc_id", "n_shingles", "set_id"), "members")
+    indexed = scratch.keep(signed.where("set_id IS NOT NULL").groupBy("set_id").agg(
+        F.min("doc_id").alias("first_doc"), F.first("row_key").alias("row_key"), F.first("n_shingles").alias("n"),
+        F.first("sketch").alias("sketch"), F.first("indexed").alias("indexed"), F.first("rare").alias("rare")), "indexed")
+    scratch.release(signed)
+    classes = scratch.keep(indexed.drop("indexed", "rare"), "classes")
+    entries = indexed.select("set_id", "first_doc", "n", "rare", F.posexplode("indexed").alias("at", "shingle"))
     rare = entries.where("at < rare").withColumn("_met", F.count("*").over(Window.partitionBy("shingle"))).where("_met > 1")
     index = scratch.keep(entries.where("at >= rare").unionByName(rare.drop("_met")).drop("rare"), "index")
+    scratch.release(indexed)
 
     leaders = index.groupBy("shingle").agg(F.min(F.struct("first_doc", "set_id", "n", "at")).alias("l"))
-    first = scratch.keep(index.join(leaders, "shingle").where("set_id <> l.set_id")
-                        .where(_can_link(percent, "n", "at", "l.n", "l.at"))
-                        .select(F.col("l.set_id").alias("a"), F.col("set_id").alias("b")).distinct(), "pairs")
+    led_by = (index.join(leaders, "shingle").where("set_id <> l.set_id")
+              .where(_can_link(percent, "n", "at", "l.n", "l.at"))
+              .select(F.col("l.set_id").alias("a"), F.col("set_id").alias("b")).distinct())
+    first = scratch.keep(_plausible(percent, led_by, classes), "pairs")
     links = _verified(scratch, first, docs, classes, words, percent)
 
     led = connected(scratch, links).select(F.col("node").alias("set_id"), F.col("root").alias("group"))
@@ -207,11 +244,14 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
     main = (known.groupBy("shingle", "group").count().groupBy("shingle")
             .agg(F.max_by("group", F.struct("count", "group")).alias("main"), F.count("*").alias("groups"))
             .where("groups > 1").select("shingle", "main"))
-    open_lists = scratch.keep(known.join(broadcast_if_small(scratch.keep(main, "main"), BROADCAST_KEYS), "shingle"), "open")
+    sketches = broadcast_if_small(classes.select("set_id", "sketch"), BROADCAST_SKETCHES)
+    open_lists = scratch.keep(known.drop("first_doc").join(broadcast_if_small(scratch.keep(main, "main"), BROADCAST_KEYS), "shingle")
+                              .join(sketches, "set_id"), "open")
+    scratch.release(index)
     probes = _probes(percent, open_lists.where("group <> main")).select(
-        "shingle", "band", "block", *[F.col(c).alias(f"p_{c}") for c in ("set_id", "n", "at", "group")])
+        "shingle", "band", "block", *[F.col(c).alias(f"p_{c}") for c in ("set_id", "n", "at", "group", "sketch")])
     rest = (open_lists.join(probes, ["shingle", "band", "block"]).where("group <> p_group")
-            .where(_can_link(percent, "n", "at", "p_n", "p_at"))
+            .where(_can_link(percent, "n", "at", "p_n", "p_at")).where(_alike(percent, "n", "sketch", "p_n", "p_sketch"))
             .select(F.least("set_id", "p_set_id").alias("a"), F.greatest("set_id", "p_set_id").alias("b")).distinct())
     links = links.unionByName(_verified(scratch, scratch.keep(rest.join(first, ["a", "b"], "left_anti"), "pairs"), docs, classes, words, percent))
 
