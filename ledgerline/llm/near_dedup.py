@@ -43,7 +43,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.scratch import Scratch
-from ledgerline.llm.words import batch_words, window_hashes
+from ledgerline.llm.words import batch_words, chunks, utf8_buffers, window_hashes
 from ledgerline.operators.skew import broadcast_if_small
 
 WORDS = 5
@@ -62,6 +62,14 @@ BROADCAST_SKETCHES = 100_000
 BROADCAST_KEYS = 1_000_000
 
 
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about CHUNK_BYTES of text, so that many long texts never sit in one result."""
+    for batch in batches:
+        _, offsets = utf8_buffers(batch.column("text"))
+        for first, last in chunks(offsets):
+            yield batch.slice(first, last - first)
+
+
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text."""
     for first, last, hashes, bounds in batch_words(texts):
@@ -115,7 +123,7 @@ def signatures(docs: DataFrame, counts: np.ndarray, words: int, percent: int) ->
     shared = docs.sparkSession.sparkContext.broadcast(counts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sizes, ids, sketches, lengths, indexed, rare = [], [], [], [], [], []
             for found in shingle_sets(batch.column("text"), words):
                 n = len(found)
@@ -163,7 +171,7 @@ def _plausible(percent: int, pairs: DataFrame, classes: DataFrame) -> DataFrame:
 def _verified(scratch: Scratch, pairs: DataFrame, docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) of classes whose full sets reach the threshold."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = [x.view(np.int64) for x in shingle_sets(batch.column("text"), words)]
             yield pa.RecordBatch.from_arrays([batch.column("set_id"), pa.array(sets, pa.list_(pa.int64()))], names=["set_id", "shingles"])
 
