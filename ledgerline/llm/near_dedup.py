@@ -190,19 +190,29 @@ def _verified(scratch: Scratch, pairs: DataFrame, docs: DataFrame, classes: Data
     return links
 
 
+def _position_block(at: Column) -> Column:
+    return F.floor(F.log2(at + 1) / 3)
+
+
 def _blocks(percent: int, index: DataFrame) -> DataFrame:
-    """Adds the block of each index entry: a band of set sizes and a doubling range of positions."""
-    return index.withColumn("band", F.floor(F.log("n") / math.log(100 / percent))) \
-                .withColumn("block", F.floor(F.log2(F.col("at") + 1)))
+    """Adds the block of each index entry: a band of set sizes and a range of positions, each eight times the last."""
+    return index.withColumn("band", F.floor(F.log("n") / math.log(100 / percent))).withColumn("block", _position_block(F.col("at")))
 
 
 def _probes(percent: int, entries: DataFrame) -> DataFrame:
-    """Each entry once for every block that may hold a partner; all other blocks of its list are skipped."""
+    """Each entry once for every block that may hold a partner; all other blocks of its list are skipped.
+
+    The further on an entry stands in its own set, the smaller its partners must be, and the smaller they
+    are, the earlier in them the shared shingle must stand. The ones added and taken off cover rounding.
+    """
     near = entries.withColumn("band", F.explode(F.expr("sequence(band - 1, band + 1)")))
-    largest = F.least(F.exp((F.col("band") + 1) * math.log(100 / percent)) + 1, F.col("n") * 100 / percent)
-    furthest = F.floor(largest * 100 / (100 + percent) - F.col("n") * percent / (100 + percent))
-    return (near.withColumn("_furthest", furthest).where("_furthest >= 0")
-            .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.floor(F.log2(F.col("_furthest") + 1))))).drop("_furthest"))
+    edge = math.log(100 / percent)
+    largest = F.least(F.exp((F.col("band") + 1) * edge) + 1, F.col("n") * 100 / percent,
+                      (F.col("n") - F.col("at")) * (100 + percent) / percent - F.col("n") + 1)
+    furthest = F.floor((F.col("_largest") * 100 - F.col("n") * percent) / (100 + percent))
+    return (near.withColumn("_largest", largest).where(F.col("_largest") >= F.exp(F.col("band") * edge) - 1)
+            .withColumn("_furthest", furthest).where("_furthest >= 0")
+            .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), _position_block(F.col("_furthest"))))).drop("_furthest", "_largest"))
 
 
 def connected(scratch: Scratch, links: DataFrame) -> DataFrame:
