@@ -40,6 +40,8 @@ FREQUENT = 1 << 18
 SMOOTHING = 0.1
 #: Distinct words a task counts before it hands them on.
 MAX_COUNTED = 500_000
+#: Bytes of text whose words are counted at once: more than elsewhere, since each round visits every distinct word.
+COUNTED_BYTES = 1 << 20
 END = "<end>"
 
 
@@ -105,7 +107,7 @@ def count_words(docs: DataFrame) -> DataFrame:
         for batch in batches:
             data, offsets = utf8_buffers(batch.column("text"))
             training = ~np.array(batch.column("held_out").to_pylist(), dtype=bool)
-            for first, last in chunks(offsets):
+            for first, last in chunks(offsets, COUNTED_BYTES):
                 part = data[offsets[first]:offsets[last]]
                 starts, ends, bounds = word_spans(part, offsets[first:last + 1] - offsets[first])
                 distinct, where, which = np.unique(hash_words(part, starts, ends), return_index=True, return_inverse=True)
