@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.scratch import Scratch
 from ledgerline.llm.token_counts import SPACE, read_vocabulary
-from ledgerline.llm.words import batch_words, chunks, hash_words, utf8_buffers, word_spans
+from ledgerline.llm.words import batch_words, chunks, hash_words, mix, utf8_buffers, window_hashes, word_spans
 
 #: Most words that are sent to every task.
 FREQUENT = 1 << 18
@@ -43,55 +43,116 @@ MAX_COUNTED = 500_000
 #: Bytes of text whose words are counted at once: more than elsewhere, since each round visits every distinct word.
 COUNTED_BYTES = 1 << 20
 END = "<end>"
+#: Pieces that spell characters outside the vocabulary, one for each byte.
+BYTES = {b: f"<0x{b:02X}>" for b in range(256)}
+#: Characters of words that are worked on at once.
+LOT = 1 << 16
 
 
 class Lattice:
-    """Log probabilities of pieces, and of words over all their segmentations."""
+    """Log probabilities of pieces, and of words over all their segmentations.
+
+    Many words are worked on at once: those of similar length advance together,
+    one character at a time, and look back at all pieces that end there. Pieces
+    are found by 64-bit hashes of their characters.
+    """
 
     def __init__(self, scores: dict[str, float]):
         self.scores = scores
-        self.longest = max(map(len, scores))
-
-    def _spelled(self, character: str) -> list[str]:
-        return [f"<0x{b:02X}>" for b in character.encode()]
-
-    def log_probability(self, word: str) -> float:
-        """Natural log of the word's probability, summed over all segmentations."""
-        text, get = SPACE + word, self.scores.get
-        forward = [0.0]
-        for end in range(1, len(text) + 1):
-            ways = [forward[start] + score for start in range(max(0, end - self.longest), end)
-                    if (score := get(text[start:end])) is not None]
-            if get(text[end - 1]) is None:
-                ways.append(forward[end - 1] + sum(self.scores[b] for b in self._spelled(text[end - 1])))
-            top = max(ways)
-            forward.append(top + math.log(sum(math.exp(w - top) for w in ways)) if len(ways) > 1 else top)
-        return forward[-1]
-
-    def best_pieces(self, word: str) -> list[str]:
-        """The pieces of the word's most probable segmentation."""
-        text, get = SPACE + word, self.scores.get
-        best: list[tuple[float, int]] = [(0.0, 0)]
-        for end in range(1, len(text) + 1):
-            ways = [(best[start][0] + score, start) for start in range(max(0, end - self.longest), end)
-                    if (score := get(text[start:end])) is not None]
-            if get(text[end - 1]) is None:
-                ways.append((best[end - 1][0] + sum(self.scores[b] for b in self._spelled(text[end - 1])), end - 1))
-            best.append(max(ways))
-        pieces, end = [], len(text)
-        while end:
-            start = best[end][1]
-            piece = text[start:end]
-            pieces += [piece] if piece in self.scores else self._spelled(piece)
-            end = start
-        return pieces
+        marks = {END, *BYTES.values()}
+        self.pieces = [p for p in scores if p not in marks]
+        self.logs = np.array([scores[p] for p in self.pieces])
+        self.longest = max(map(len, self.pieces))
+        sizes = np.array([len(p) for p in self.pieces])
+        #: For each size, the sorted hashes of its pieces and which pieces they are.
+        self.by_size = []
+        for size in range(1, self.longest + 1):
+            which = np.flatnonzero(sizes == size)
+            keys = window_hashes(_characters("".join(self.pieces[k] for k in which))[1], size)[::size]
+            order = np.argsort(keys)
+            self.by_size.append((keys[order], which[order]))
+
+    def _ending(self, text: str, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each character the pieces of size 1, 2, ... that end there (-1: none), the log probability of
+        every piece, and the unknown characters, which count as further pieces."""
+        points, hashed = _characters(text)
+        ending = np.full((len(text), self.longest), -1)
+        for back, (keys, which) in enumerate(self.by_size):
+            if len(keys) and len(text) > back:
+                found = window_hashes(hashed, back + 1)
+                at = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
+                ending[back:, back] = np.where((keys[at] == found) & (place[back:] >= back), which[at], -1)
+        strange = ending[:, 0] < 0
+        unknown, which = np.unique(points[strange], return_inverse=True)
+        ending[strange, 0] = len(self.pieces) + which
+        spelled = [sum(self.scores[BYTES[b]] for b in chr(c).encode()) for c in unknown]
+        return ending, np.concatenate((self.logs, spelled, [-np.inf])), unknown
+
+    def log_probabilities(self, words: list[str]) -> np.ndarray:
+        """Natural log of each word's probability, summed over all segmentations."""
+        out = np.zeros(len(words))
+        for lot in _lots(words):
+            sizes, first, text, place = _laid_out([words[k] for k in lot])
+            ending, logs, _ = self._ending(text, place)
+            reached, begin = np.zeros(self.longest + len(text) + len(lot)), first + np.arange(len(lot)) + self.longest
+            for k in range(1, sizes[0] + 1):
+                n, back = np.searchsorted(-sizes, -k, side="right"), min(k, self.longest)
+                ways = reached[(begin[:n] + k)[:, None] - np.arange(1, back + 1)] + logs[ending[first[:n] + k - 1, :back]]
+                top = ways.max(axis=1)
+                reached[begin[:n] + k] = top + np.log(np.exp(ways - top[:, None]).sum(axis=1))
+            out[lot] = reached[begin + sizes]
+        return out
+
+    def count_pieces(self, words: list[str], times: np.ndarray) -> Counter[str]:
+        """How often each piece occurs in the most probable segmentations of words that occur so many times."""
+        counts: Counter[str] = Counter()
+        for lot in _lots(words):
+            sizes, first, text, place = _laid_out([words[k] for k in lot])
+            ending, logs, unknown = self._ending(text, place)
+            reached, begin = np.zeros(self.longest + len(text) + len(lot)), first + np.arange(len(lot)) + self.longest
+            chosen = np.zeros(len(text), np.int64)
+            for k in range(1, sizes[0] + 1):
+                n, back = np.searchsorted(-sizes, -k, side="right"), min(k, self.longest)
+                ways = reached[(begin[:n] + k)[:, None] - np.arange(1, back + 1)] + logs[ending[first[:n] + k - 1, :back]]
+                chosen[first[:n] + k - 1] = ways.argmax(axis=1)
+                reached[begin[:n] + k] = ways.max(axis=1)
+            used, left, weights = np.zeros(len(logs), np.int64), sizes.copy(), times[lot]
+            while len(live := np.flatnonzero(left)):
+                at = first[live] + left[live] - 1
+                np.add.at(used, ending[at, chosen[at]], weights[live])
+                left[live] -= chosen[at] + 1
+            for k in np.flatnonzero(used).tolist():
+                spelled = [self.pieces[k]] if k < len(self.pieces) else [BYTES[b] for b in chr(unknown[k - len(self.pieces)]).encode()]
+                for piece in spelled:
+                    counts[piece] += int(used[k])
+        return counts
+
+
+def _characters(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of a text, and a 64-bit hash of each."""
+    points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    return points, mix(points.astype(np.uint64) + np.uint64(1))
+
+
+def _lots(words: list[str]) -> list[np.ndarray]:
+    """The words' positions, longest words first, cut into lots of about LOT characters."""
+    sizes = np.array([len(w) + 1 for w in words], np.int64)
+    order = np.argsort(-sizes, kind="stable")
+    return [lot for lot in np.split(order, np.flatnonzero(np.diff(np.cumsum(sizes[order]) // LOT)) + 1) if len(lot)]
+
+
+def _laid_out(words: list[str]) -> tuple[np.ndarray, np.ndarray, str, np.ndarray]:
+    """Sizes and first positions of words joined into one text, that text, and each character's place in its word."""
+    sizes = np.array([len(w) + 1 for w in words], np.int64)
+    first = np.cumsum(sizes) - sizes
+    return sizes, first, "".join(SPACE + w for w in words), np.arange(sizes.sum()) - np.repeat(first, sizes)
 
 
 def first_lattice(vocabulary: str) -> Lattice:
     """The vocabulary's scores as a first guess: the piece of rank r is as likely as 1 / (r + 10)."""
     pieces, fixed = read_vocabulary(vocabulary)
     ranked = {p: -math.log(10 - s) for p, s in pieces.items() if p not in fixed}
-    return Lattice(ranked | {f"<0x{b:02X}>": -math.log(10 + len(pieces)) for b in range(256)})
+    return Lattice(ranked | dict.fromkeys(BYTES.values(), -math.log(10 + len(pieces))))
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -137,9 +198,7 @@ def learn(words: DataFrame, ends: int, vocabulary: str) -> Lattice:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[str] = Counter()
         for batch in batches:
-            for word, times in zip(batch.column("word").to_pylist(), batch.column("count").to_pylist()):
-                for piece in shared.value.best_pieces(word):
-                    counts[piece] += times
+            counts.update(shared.value.count_pieces(batch.column("word").to_pylist(), batch.column("count").to_numpy()))
         yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], names=["piece", "count"])
 
     found = {r.piece: r["count"] for r in words.where("count > 0").mapInArrow(run, "piece string, count long")
@@ -155,7 +214,7 @@ def _scored(words: DataFrame, lattice: Lattice) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes = [h for _, _, h, _ in batch_words(batch.column("word"))]
-            scores = [shared.value.log_probability(w) / math.log(10) for w in batch.column("word").to_pylist()]
+            scores = shared.value.log_probabilities(batch.column("word").to_pylist()) / math.log(10)
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(hashes).view(np.int64) if hashes else [], pa.int64()),
                                               batch.column("count"), pa.array(scores, pa.float64())], names=["hash", "count", "log10"])
 

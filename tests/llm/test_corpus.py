@@ -136,4 +136,13 @@ def test_counts_equal_the_tokenizer():
 
 def test_lattice_sums_all_segmentations():
     lattice = lattice_lm.Lattice({"▁": np.log(.1), "▁a": np.log(.2), "a": np.log(.3), "b": np.log(.1), "ab": np.log(.2)})
-    assert np.isclose(np.exp(lattice.log_probability("ab")), .1 * .3 * .1 + .1 * .2 + .2 * .1)
+    expected = [.1 * .3 * .1 + .1 * .2 + .2 * .1, .1, .1 * .3 + .2]
+    assert np.allclose(np.exp(lattice.log_probabilities(["ab", "", "a"])), expected)
+    clear = lattice_lm.Lattice({"▁": np.log(.1), "▁a": np.log(.4), "a": np.log(.1), "b": np.log(.2), "ab": np.log(.1)})
+    assert clear.count_pieces(["ab", "a"], np.array([3, 1])) == {"▁a": 4, "b": 3}
+
+
+def test_lattice_spells_unknown_characters_in_bytes():
+    lattice = lattice_lm.Lattice({"▁": np.log(.5)} | dict.fromkeys(lattice_lm.BYTES.values(), np.log(.1)))
+    assert np.allclose(np.exp(lattice.log_probabilities(["é"])), .5 * .1 ** 2)
+    assert lattice.count_pieces(["éé"], np.array([2])) == {"▁": 2, "<0xC3>": 4, "<0xA9>": 4}
