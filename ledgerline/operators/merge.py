@@ -46,8 +46,12 @@ def upsert(target: DataFrame, increment: DataFrame, key: str) -> DataFrame:
     The increment row wins whole (no per-column coalesce, no recency guard).
     NULL keys never match, so NULL-key increment rows are always inserted and
     NULL-key target rows always stay. ``increment`` must hold at most one row
-    per non-NULL key (reduce it with ``latest_per_key`` first).
+    per non-NULL key (reduce it with ``latest_per_key`` first). Columns that the
+    target lacks are an error; the two schema-evolving upserts take them.
     """
+    unknown = [c for c in increment.columns if c not in target.columns]
+    if unknown:
+        raise ValueError(f"the target has no column {', '.join(unknown)}")
     increment = increment.select(*target.columns)
     kept = semi_join(target, increment, key, anti=True)
     return kept.unionByName(increment)
@@ -76,10 +80,13 @@ def high_water_mark_filter(source: DataFrame, target: DataFrame | None,
 
 def incremental_merge(source: DataFrame, target: DataFrame | None, key: str,
                       col: str = "landed_at") -> DataFrame:
-    """First run: the whole source. Later runs: upsert the rows past the high-water mark."""
+    """First run: the whole source. Later runs: upsert the rows past the high-water mark.
+
+    The target follows the source's schema (see ``upsert_sync_schema``).
+    """
     if target is None:
         return source
-    return upsert(target, high_water_mark_filter(source, target, col), key)
+    return upsert_sync_schema(target, high_water_mark_filter(source, target, col), key)
 
 
 def upsert_sync_schema(target: DataFrame, increment: DataFrame, key: str) -> DataFrame:
@@ -103,21 +110,17 @@ def upsert_append_columns(target: DataFrame, increment: DataFrame, key: str) ->
     keeps its own values for target-only columns. Inserted rows have NULL in
     target-only columns; untouched rows have NULL in the new columns.
     """
-    tgt_types = dict(target.dtypes)
-    new_cols = [c for c in increment.columns if c not in tgt_types]
-    t = target.withColumn("_in_target", F.lit(True)).alias("t")
-    s = increment.withColumn("_in_source", F.lit(True)).alias("s")
-    joined = t.join(s, F.col(f"t.{key}") == F.col(f"s.{key}"), "full_outer")
-    from_source = F.col("s._in_source").isNotNull()
-    out = []
-    for c in target.columns:
-        if c in increment.columns:
-            out.append(F.when(from_source, F.col(f"s.`{c}`").cast(tgt_types[c]))
-                       .otherwise(F.col(f"t.`{c}`")).alias(c))
-        else:
-            out.append(F.col(f"t.`{c}`").alias(c))
-    out += [F.col(f"s.`{c}`").alias(c) for c in new_cols]
-    return joined.select(*out)
+    types = dict(target.dtypes)
+    new = [c for c in increment.columns if c not in types]
+    source = increment.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in increment.columns])
+    own = [c for c in target.columns if c not in increment.columns]
+    if own:
+        # Only matched rows need the target's own columns; NULL keys match nothing and stay out of the join.
+        kept = target.where(F.col(key).isNotNull()).select(key, *own)
+        source = source.where(F.col(key).isNotNull()).join(kept, key, "left").unionByName(
+            source.where(F.col(key).isNull()), allowMissingColumns=True)
+    untouched = semi_join(target, increment, key, anti=True)
+    return untouched.unionByName(source, allowMissingColumns=True).select(*target.columns, *new)
 
 
 def merge_newest(target: DataFrame | None, increment: DataFrame, key: str,
@@ -129,11 +132,14 @@ def merge_newest(target: DataFrame | None, increment: DataFrame, key: str,
     join, so the large target is never shuffled. NULL-key increment rows are
     inserted unless an identical row is already there, which makes replaying
     a batch harmless. The result does not depend on how the feed was split
-    into increments.
+    into increments. Columns that only one side has are kept, NULL on the other.
     """
     increment = latest_per_key(increment, key, list(order))
     if target is None:
         return increment
+    if set(increment.columns) != set(target.columns):
+        target = target.unionByName(increment.limit(0), allowMissingColumns=True)
+        increment = target.limit(0).unionByName(increment, allowMissingColumns=True)
     increment = increment.select(*target.columns)
     keyed = increment.where(F.col(key).isNotNull())
     touched = semi_join(target.where(F.col(key).isNotNull()), keyed, key)

@@ -16,6 +16,8 @@ CURATED = ("curated_customers", "curated_cards", "curated_transactions")
 
 # Jobs whose reference SQL reads other jobs' outputs, and which ones.
 READS_JOBS = {
+    FACT: ("curated_transactions", CARDS),
+    "customer_net_by_holder": (FACT,),
     **{job: (FACT,) for job in (
         "total_amount", "transaction_count", "average_ticket", "approved_amount", "approval_rate",
         "chargeback_amount", "net_amount", "reversal_rate", "daily_volume", "mcc_concentration",
@@ -24,7 +26,7 @@ READS_JOBS = {
     **{job: (CUSTOMERS,) for job in ("active_customers", "email_format_failures", "rls_customer_state")},
     **{job: (CARDS,) for job in ("active_cards", "v_risk_exposure", "masked_card_count", "mask_card_number",
                                  "card_owner_history")},
-    "duplicate_keys": ("fct_transactions_closed_bounds",),
+    "duplicate_keys": ("curated_transactions", CARDS, CUSTOMERS),
     "orphan_rows": CURATED,
     "column_contract_check": CURATED,
     "reconciled_pct": ("curated_transactions", FACT),
@@ -47,12 +49,17 @@ def _read(job: str) -> str | None:
     return path.read_text(encoding="utf-8") if path.is_file() else None
 
 
+def _needed(job: str) -> list[str]:
+    """The jobs whose outputs ``job`` reads, each after those it reads itself."""
+    return list(dict.fromkeys(n for name in READS_JOBS.get(job, ()) for n in (*_needed(name), name)))
+
+
 def reference_sql(job: str) -> str | None:
     """The reference SQL of ``job``, or None when the job has none."""
     sql = _read(job)
     if sql is None or job not in READS_JOBS:
         return sql
-    bound = ",\n".join(f"{name} AS (\n{_read(name)}\n)" for name in READS_JOBS[job])
+    bound = ",\n".join(f"{name} AS (\n{_read(name)}\n)" for name in _needed(job))
     return f"WITH {bound}\nSELECT * FROM (\n{sql}\n)"
 
 

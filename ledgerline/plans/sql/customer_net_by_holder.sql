@@ -1,45 +1,4 @@
 -- Approved, charged-back and net amount per card holder at event time.
-WITH stamped AS (
-    SELECT transaction_id, card_id, merchant, amount, currency, status, event_ts,
-           coalesce(landed_at, TIMESTAMP '2024-07-01 00:00:00') AS landed_at, _file, _row
-    FROM bronze_txns
-),
-ranked_txn AS (
-    SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY landed_at DESC, _file DESC, _row DESC, card_id DESC NULLS LAST, merchant DESC NULLS LAST, amount DESC NULLS LAST, currency DESC NULLS LAST, status DESC NULLS LAST, event_ts DESC NULLS LAST) AS rn
-    FROM stamped WHERE transaction_id IS NOT NULL
-),
-staging AS (
-    SELECT * EXCLUDE (rn) FROM ranked_txn WHERE rn = 1
-    UNION ALL
-    SELECT DISTINCT * FROM stamped WHERE transaction_id IS NULL
-),
-ranked_card AS (
-    SELECT *, row_number() OVER (PARTITION BY card_id, landed_at ORDER BY _file DESC, _row DESC, customer_id DESC NULLS LAST, card_number DESC NULLS LAST, status DESC NULLS LAST, credit_limit DESC NULLS LAST, available_limit DESC NULLS LAST) AS rn
-    FROM bronze_cards WHERE card_id IS NOT NULL AND landed_at IS NOT NULL
-),
-card_dim AS (
-    SELECT card_id, customer_id, landed_at AS valid_from,
-           coalesce(lead(landed_at) OVER (PARTITION BY card_id ORDER BY landed_at),
-                    TIMESTAMP '2999-12-31 00:00:00') AS valid_to_norm
-    FROM ranked_card WHERE rn = 1
-),
-ranked_customer AS (
-    SELECT *, row_number() OVER (PARTITION BY customer_id, landed_at ORDER BY _file DESC, _row DESC, full_name DESC NULLS LAST, email DESC NULLS LAST, phone DESC NULLS LAST, address DESC NULLS LAST, city DESC NULLS LAST, state_code DESC NULLS LAST) AS rn
-    FROM bronze_customers WHERE customer_id IS NOT NULL AND landed_at IS NOT NULL
-),
-customer_dim AS (
-    SELECT customer_id, landed_at AS valid_from,
-           coalesce(lead(landed_at) OVER (PARTITION BY customer_id ORDER BY landed_at),
-                    TIMESTAMP '2999-12-31 00:00:00') AS valid_to_norm
-    FROM ranked_customer WHERE rn = 1
-)
-, fact AS (
-    SELECT t.transaction_id, t.card_id, c.customer_id, t.merchant, t.amount, t.currency, t.status,
-           t.event_ts, t.landed_at, TIMESTAMP '2024-07-01 00:00:00' AS processed_at
-    FROM staging t
-    LEFT JOIN card_dim c ON t.card_id = c.card_id AND t.event_ts >= c.valid_from AND t.event_ts < c.valid_to_norm
-    LEFT JOIN customer_dim cu ON c.customer_id = cu.customer_id AND t.event_ts >= cu.valid_from AND t.event_ts < cu.valid_to_norm
-)
 SELECT customer_id, count(*)::BIGINT AS txn_count,
        sum(amount) FILTER (WHERE upper(status) = 'APPROVED')::DECIMAL(28,2) AS approved_amount,
        sum(amount) FILTER (WHERE upper(status) = 'CHARGEBACK')::DECIMAL(28,2) AS chargeback_amount,
@@ -47,4 +6,4 @@ SELECT customer_id, count(*)::BIGINT AS txn_count,
                  AND sum(amount) FILTER (WHERE upper(status) = 'CHARGEBACK') IS NULL THEN NULL
             ELSE coalesce(sum(amount) FILTER (WHERE upper(status) = 'APPROVED'), 0)
                  - coalesce(sum(amount) FILTER (WHERE upper(status) = 'CHARGEBACK'), 0) END::DECIMAL(29,2) AS net_amount
-FROM fact GROUP BY customer_id
+FROM fct_transactions GROUP BY customer_id

@@ -20,7 +20,7 @@ from ledgerline import schemas
 from ledgerline.functions.text import status_is
 from ledgerline.functions.timeexpr import ts_literal
 from ledgerline.operators import scd2
-from ledgerline.operators.merge import incremental_merge, merge_latest, upsert
+from ledgerline.operators.merge import high_water_mark_filter, incremental_merge, merge_latest, upsert_append_columns
 from ledgerline.operators.temporal import pit_join
 from ledgerline.session import new_run_folder
 from ledgerline.sources.store import materialize
@@ -93,12 +93,10 @@ def merge_fact(target: DataFrame | None, staging: DataFrame, card_dim: DataFrame
                customer_dim: DataFrame | None, now: dt.datetime, closed: bool = False) -> DataFrame:
     """One fact run: staging past the fact's high-water mark, resolved, upserted on id.
 
-    New columns of the increment would be appended to the target
-    (``upsert_append_columns``); here both sides share the fact's columns.
+    The target gains columns that the increment has and it lacks.
     """
-    from ledgerline.operators.merge import high_water_mark_filter
     increment = build_fact(high_water_mark_filter(staging, target), card_dim, customer_dim, now, closed)
-    return increment if target is None else upsert(target, increment, "transaction_id")
+    return increment if target is None else upsert_append_columns(target, increment, "transaction_id")
 
 
 # ---------------------------------------------------------------- inputs

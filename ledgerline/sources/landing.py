@@ -1,6 +1,8 @@
 """Extract net changes to a Parquet landing zone and load landed files into bronze.
 
-Landing layout: ``<root>/<table>/dt=<yyyyMMdd>/`` by **run date**, plus an
+Landing layout: ``<root>/<table>/dt=<yyyyMMdd>/window=<first>_<last LSN>/`` by
+**run date**; a retried run finds its window landed and writes only what is
+missing. Beside it lies an
 append-only manifest at ``<root>/_manifest`` with one row per table and run
 (row counts and the LSN bounds of the window). A later run resumes strictly
 after the largest LSN the manifest records for the table; an empty window
@@ -73,8 +75,9 @@ def extract_land(spark: SparkSession, sources: Mapping[str, ChangeSource], root:
                               for op in (OP_DELETE, OP_INSERT, OP_UPDATE)]).first()
             counts = {"rows": tally["rows"], **{op: tally[str(op)] for op in (OP_DELETE, OP_INSERT, OP_UPDATE)}}
             if counts["rows"]:
-                (net.withColumn("dt", F.lit(run_dt)).write.mode("append")
-                 .partitionBy("dt").parquet(f"{root}/{table}"))
+                folder = f"{root}/{table}/dt={run_dt}/window={bounds['lo']}_{bounds['hi']}"
+                if not path_exists(spark, f"{folder}/_SUCCESS"):
+                    net.write.mode("append").parquet(folder)
         manifest.append((table, run_dt, counts["rows"], counts[OP_DELETE], counts[OP_INSERT],
                          counts[OP_UPDATE], bounds["lo"], bounds["hi"]))
     rows = spark.createDataFrame(manifest, MANIFEST_SCHEMA)
@@ -97,17 +100,25 @@ def load_bronze(spark: SparkSession, landing_dir: str, schema: T.StructType, bro
     Reads with the declared schema (partition folders add ``dt``, which bronze
     drops); ``_file`` is the file's full path and ``_row`` its 0-based
     position, both from the scan's file metadata. Files already present in
-    bronze are skipped, so loading the same files again adds nothing. Bronze
-    is kept as versions; existing rows are never rewritten in place.
+    bronze are skipped, so loading the same files again adds nothing. Every
+    load writes only its own rows, as one more part of the bronze table.
+    Before the first landing, bronze is empty.
     """
     table = VersionedTable(spark, bronze_root)
+    if not path_exists(spark, landing_dir):
+        columns = [f for f in schema if f.name in bronze_columns]
+        lineage = [T.StructField("landed_at", T.TimestampNTZType()), T.StructField("_file", T.StringType()),
+                   T.StructField("_row", T.LongType())]
+        empty = spark.createDataFrame([], T.StructType(columns + lineage))
+        return empty.select(*bronze_columns, "landed_at", "_file", "_row")
     landed = spark.read.schema(schema).parquet(landing_dir).select(
         *bronze_columns, ts_literal(now).alias("landed_at"),
         F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").cast("bigint").alias("_row"))
-    current = table.latest()
-    version = (table.latest_version() or 0) + 1
-    if current is None:
-        return table.commit(landed, version)
-    loaded_files = current.select("_file").distinct()
-    fresh = landed.join(broadcast_if_small(loaded_files), "_file", "left_anti")
-    return table.commit(current.unionByName(fresh.select(*current.columns)), version)
+    loads = table.committed()
+    if loads:
+        loaded_files = table.read(*loads).select("_file").distinct()
+        landed = landed.join(broadcast_if_small(loaded_files), "_file", "left_anti").select(*landed.columns)
+    if not loads or not landed.isEmpty():
+        loads.append(max(loads, default=0) + 1)
+        table.commit(landed, loads[-1])
+    return table.read(*loads)

@@ -90,8 +90,9 @@ class VersionedTable:
     def is_committed(self, version: int) -> bool:
         return path_exists(self.spark, f"{self._dir(version)}/_SUCCESS")
 
-    def read(self, version: int) -> DataFrame:
-        return self.spark.read.parquet(self._dir(version))
+    def read(self, *versions: int) -> DataFrame:
+        """The rows of one version, or of several that each hold a part of the table."""
+        return self.spark.read.parquet(*map(self._dir, versions))
 
     def latest(self, before: int | None = None) -> DataFrame | None:
         versions = [v for v in self.committed() if before is None or v < before]

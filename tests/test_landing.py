@@ -32,6 +32,9 @@ def test_land_then_load_keeps_rows_lineage_and_is_idempotent(spark, data_root):
         return load_bronze(spark, f"{root}/landing/transactions", schema, BRONZE_COLUMNS,
                            f"{root}/bronze", NOW)
 
+    before = load_bronze(spark, f"{root}/nothing_landed", schema, BRONZE_COLUMNS, f"{root}/other_bronze", NOW)
+    assert before.count() == 0 and before.columns == schemas.BRONZE_TXNS.fieldNames()
+
     bronze = load()
     assert bronze.columns == schemas.BRONZE_TXNS.fieldNames()
     assert bronze.groupBy("_file", "_row").count().where("count > 1").count() == 0
@@ -49,3 +52,27 @@ def test_land_then_load_keeps_rows_lineage_and_is_idempotent(spark, data_root):
     again = extract_land(spark, sources, f"{root}/landing", NOW + dt.timedelta(days=1)).collect()
     assert again[0]["rows_landed"] == 0 and again[0]["max_lsn"] is None
     assert last_landed_lsn(spark, f"{root}/landing", "transactions") == manifest[0]["max_lsn"]
+
+
+def test_retried_landing_and_later_loads_add_only_what_is_new(spark, data_root):
+    log = read_table(spark, os.path.join(data_root, "sf0.001"), "txn_log")
+    numbers = sorted(r.start_lsn for r in log.select("start_lsn").collect())
+    early = log.where(F.col("start_lsn") <= numbers[len(numbers) // 2])
+    root = new_run_folder(spark, "landing-retry")
+    schema = landed_schema(schemas.TXN_LOG, "transaction_id", PAYLOAD)
+
+    def land(source, windows=None):
+        sources = {"transactions": ChangeSource(source, "transaction_id", PAYLOAD)}
+        return extract_land(spark, sources, f"{root}/landing", NOW, windows).first()
+
+    def load():
+        return load_bronze(spark, f"{root}/landing/transactions", schema, BRONZE_COLUMNS, f"{root}/bronze", NOW)
+
+    first = land(early)
+    land(early, windows={"transactions": (first.min_lsn, first.max_lsn)})   # the same window again
+    assert load().count() == first.rows_landed
+    files = set(load().inputFiles())
+    second = land(log)
+    bronze = load()
+    assert second.rows_landed > 0 and bronze.count() == first.rows_landed + second.rows_landed
+    assert files < set(bronze.inputFiles())   # earlier parts stay as they were

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from ledgerline.operators.merge import (
     high_water_mark_filter,
     incremental_merge,
@@ -86,3 +88,12 @@ def test_schema_append_keeps_target_columns(spark):
     assert out.columns == ["k", "v", "st", "seg"]
     assert rows_of(out) == [(1, "a2", "SP", 10), (2, "b", "RJ", None), (3, "c", None, 30),
                             (None, "m", None, 0), (None, "n", "MG", None)]
+
+
+def test_merges_keep_columns_that_appear_later(spark):
+    target = feed(spark, [(1, "a", ts("2024-03-01"), "f", 0), (2, "b", ts("2024-03-01"), "f", 1)])
+    more = spark.createDataFrame([(1, "c", ts("2024-03-02"), "g", 0, 7)], FEED + ", extra int")
+    for merged in (merge_newest(target, more, "k"), incremental_merge(more, target, "k"), upsert_append_columns(target, more, "k")):
+        assert rows_of(merged.select("k", "v", "extra")) == [(1, "c", 7), (2, "b", None)]
+    with pytest.raises(ValueError, match="extra"):
+        upsert(target, more, "k")

@@ -1,6 +1,9 @@
 """Point-in-time joins: bounds, owner changes, and the salted path."""
 
+import datetime as dt
+
 from ledgerline.operators.temporal import pit_join
+from ledgerline.plans.warehouse import build_fact
 from tests.rows import rows_of, ts
 
 DIM = "card_id long, owner long, valid_from timestamp_ntz, valid_to timestamp_ntz"
@@ -54,3 +57,22 @@ def test_as_of_ignores_later_versions_and_closings(spark):
     got = rows_of(pit_join(f, dims(spark), "card_id", "event_ts", {"owner": "owner"}, as_of="run_at")
                   .select("txn", "owner"))
     assert got == [(1, 20), (2, 20), (3, 20)]
+
+
+def test_fact_with_closed_bounds_repeats_boundary_events(spark):
+    version = "valid_from timestamp_ntz, valid_to timestamp_ntz"
+    cards = spark.createDataFrame([(1, 10, ts("2024-03-01"), ts("2024-03-10")), (1, 20, ts("2024-03-10"), None)],
+                                  f"card_id long, customer_id long, {version}")
+    owners = spark.createDataFrame([(10, ts("2024-03-01"), ts("2024-03-10")), (10, ts("2024-03-10"), None)],
+                                   f"customer_id long, {version}")
+    txns = spark.createDataFrame(
+        [(1, 1, "shop", "BRL", "approved", ts("2024-03-10"), ts("2024-03-11")),   # on a bound of both
+         (2, 1, "shop", "BRL", "approved", ts("2024-03-05"), ts("2024-03-11")),
+         (3, None, "shop", "BRL", "approved", ts("2024-03-05"), ts("2024-03-11"))],
+        "transaction_id long, card_id long, merchant string, currency string, status string, "
+        "event_ts timestamp_ntz, landed_at timestamp_ntz").selectExpr("*", "cast(5 AS decimal(18,2)) AS amount")
+    now = dt.datetime(2024, 7, 1)
+    closed = build_fact(txns, cards, owners, now, closed=True).select("transaction_id", "customer_id")
+    assert rows_of(closed) == [(1, 10), (1, 10), (1, 20), (2, 10), (3, None)]
+    half_open = build_fact(txns, cards, owners, now).select("transaction_id", "customer_id")
+    assert rows_of(half_open) == [(1, 20), (2, 10), (3, None)]
