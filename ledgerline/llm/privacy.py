@@ -1,13 +1,14 @@
 """Personal data, and terms that give it away, found with Spark expressions only.
 
 Direct identifiers (e-mail, IP address, payment card, phone) are found by
-pattern and check. Removing them is not always enough: a term that stands next
-to one and nowhere else still tells who is meant. How much a term t reveals of
-an entity e is their pointwise mutual information as a share of what there is to
-know, ``PMI(e, t) / IC(e)``, with ``IC(e) = -log2 p(e)``. The probabilities are
-shares of documents over the whole corpus; e and t count as met when t stands
-within ``NEAR`` characters of e. A copied passage is one piece of evidence
-however often it was copied, and a pair needs ``MIN_CONTEXTS`` different ones.
+pattern and check. Removing them is not always enough: a term that stands in the
+same documents and hardly anywhere else still tells who is meant. How much a
+term t reveals of an entity e is their pointwise mutual information as a share
+of what there is to know, ``PMI(e, t) / IC(e)``, with ``IC(e) = -log2 p(e)``. The
+probabilities are shares of documents over the whole corpus; e and t meet in a
+document that holds both, wherever they stand in it. One such document is
+enough: most identifiers occur once, and a rare name beside one gives it away.
+An entity that every document holds tells nothing, and nothing reveals it.
 
 In documents that hold the entity, a term that reveals at least ``REMOVE`` is
 removed and one that reveals at least ``GENERALISE`` is replaced by a general
@@ -25,8 +26,6 @@ from pyspark.sql import functions as F
 from ledgerline.llm.scratch import Scratch
 from ledgerline.operators.skew import broadcast_if_small
 
-NEAR = 60
-MIN_CONTEXTS = 3
 GENERALISE, REMOVE = 0.8, 0.95
 BROADCAST_PAIRS = 200_000
 
@@ -97,23 +96,34 @@ def _words(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{3,}+"), F.lit(0)))
 
 
+def _terms(text: Column) -> Column:
+    """The words outside identifiers, of which only e-mail addresses hold letters."""
+    return _words(F.when(F.contains(text, F.lit(HINTS["email"])), F.regexp_replace(text, PATTERNS["email"], " ")).otherwise(text))
+
+
 def revealing_terms(scratch: Scratch, docs: DataFrame, found: DataFrame) -> DataFrame:
-    """(entity, terms): the terms that reveal each entity, with how each is treated."""
-    held = found.select("_row", "text", F.explode("spans").alias("s")).withColumn("entity", F.lower("s.value"))
-    around = F.concat(F.substring(F.col("text"), F.greatest(F.col("s.start") - NEAR + 1, F.lit(1)), F.least(F.col("s.start"), F.lit(NEAR))),
-                      F.lit(" "), F.substring(F.col("text"), F.col("s.end") + 1, F.lit(NEAR)))
-    contexts = held.select("entity", around.alias("context")).distinct()
-    met = scratch.keep(contexts.select("entity", F.explode(_words(F.col("context"))).alias("term"))
-                       .groupBy("entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= MIN_CONTEXTS), "met_terms")
-    everywhere = docs.select(F.explode(_words(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
-    entities = held.groupBy("entity").agg(F.countDistinct("_row").alias("with_entity"))
-    near = (held.select("entity", "_row", F.explode(_words(around)).alias("term"))
-            .join(broadcast_if_small(met, BROADCAST_PAIRS), ["entity", "term"], "left_semi").distinct().groupBy("entity", "term").agg(F.count("*").alias("with_both")))
-    total = docs.agg(F.count("*").alias("total"))
-    share = F.log2(F.col("with_both") * F.col("total") / F.col("with_entity") / F.col("with_term")) / F.log2(F.col("total") / F.col("with_entity"))
-    return (near.join(everywhere, "term").join(entities, "entity").crossJoin(F.broadcast(total))
-            .where("total > with_entity").withColumn("share", share).where(F.col("share") >= GENERALISE)
-            .groupBy("entity").agg(F.collect_set(F.struct("term", F.when(F.col("share") >= REMOVE, "removed").otherwise("term").alias("kind"))).alias("terms")))
+    """(_row, _terms): the terms of each document that reveal an entity in it, with how each is treated."""
+    total = docs.count()
+
+    def reveals(share: float, with_both: Column, with_entity: Column) -> Column:
+        return F.log2(with_both * total / with_entity / F.col("with_term")) >= share * F.log2(total / with_entity)
+
+    held = found.select("_row", F.explode(F.array_distinct(F.transform("spans", lambda s: F.lower(s["value"])))).alias("entity"))
+    entities = held.groupBy("entity").agg(F.count("*").alias("with_entity")).where(F.col("with_entity") < total)
+    own = held.join(broadcast_if_small(entities, BROADCAST_PAIRS), "entity").groupBy("_row").agg(F.collect_list(F.struct("entity", "with_entity")).alias("own"))
+    # A term reveals most when it stands in every document of the entity; one too common even then is not paired.
+    most = F.lit(entities.agg(F.max("with_entity")).first()[0]).cast("long")
+    rare = (docs.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
+            .where(reveals(GENERALISE, most, most)))
+    met = scratch.keep(found.select("_row", F.explode(_terms(F.col("text"))).alias("term")).join(rare, "term").join(own, "_row")
+                       .select("_row", "term", "with_term", F.inline("own"))
+                       .where(reveals(GENERALISE, F.col("with_entity"), F.col("with_entity"))), "met_terms")
+    both = met.groupBy("entity", "term", "with_entity", "with_term").agg(F.count("*").alias("with_both"))
+    treated = F.when(reveals(REMOVE, F.col("with_both"), F.col("with_entity")), "removed").otherwise("term")
+    risky = scratch.keep(both.where(reveals(GENERALISE, F.col("with_both"), F.col("with_entity")))
+                         .select("entity", "term", treated.alias("kind")), "revealing_terms")
+    return (met.join(broadcast_if_small(risky, BROADCAST_PAIRS), ["entity", "term"])
+            .groupBy("_row").agg(F.collect_set(F.struct("term", "kind")).alias("_terms")))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -126,12 +136,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     rows = scratch.keep(texts.withColumn("spans", personal_data(F.col("text"))).withColumn("_row", F.monotonically_increasing_id())
                         .withColumn("text", F.when(F.size("spans") > 0, F.col("text"))), "personal_data")
     found = rows.where("size(spans) > 0")
-    risky = scratch.keep(revealing_terms(scratch, texts, found), "revealing_terms")
-    own = (found.select("_row", F.explode(F.array_distinct(F.transform("spans", lambda s: F.lower(s["value"])))).alias("entity"))
-           .join(broadcast_if_small(risky, BROADCAST_PAIRS), "entity").groupBy("_row").agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("_terms")))
-    either = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(F.transform("_terms", lambda t: t["term"]), "|"), F.lit(r")(?!\p{L})"))
+    own = revealing_terms(scratch, texts, found)
+    # E-mail addresses are matched as well, so that no term is found inside one.
+    either = F.concat(F.lit(PATTERNS["email"] + r"|(?<!\p{L})(?iu:"), F.array_join(F.array_distinct(F.transform("_terms", lambda t: t["term"])), "|"), F.lit(r")(?!\p{L})"))
     removed = F.transform(F.filter("_terms", lambda t: t["kind"] == "removed"), lambda t: t["term"])
-    added = F.transform(_spans(F.col("text"), either), lambda s: F.struct(
+    added = F.transform(F.filter(_spans(F.col("text"), either), lambda s: ~F.contains(s["value"], F.lit("@"))), lambda s: F.struct(
         s["start"].alias("start"), F.lit(len(PATTERNS)).alias("rank"), s["end"].alias("end"),
         F.when(F.array_contains(removed, F.lower(s["value"])), "removed").otherwise("term").alias("kind"), s["value"].alias("value")))
     return rows.join(own, "_row", "left").select("doc_id", "text", F.when(

@@ -117,6 +117,15 @@ def test_revealing_terms_are_removed(spark):
     assert len(texts) == 4 and all("Zorblax" not in t and "[email]" in t and "writes" in t for t in texts)
 
 
+def test_a_single_document_reveals(spark):
+    # Names and addresses are made up for the test.
+    rows = [(0, "Zorblax writes today. " + "others write at length " * 20 + "to zorblax.quim@mail.example or +1 (017) 555-0100")]
+    rows += [(i, f"others writes write today at length to {i}") for i in range(1, 60)]
+    found = privacy.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where("size(spans) > 0").collect()
+    assert [[(s.kind, s.value) for s in r.spans] for r in found] == [
+        [("removed", "Zorblax"), ("email", "zorblax.quim@mail.example"), ("phone", "+1 (017) 555-0100")]]
+
+
 def test_counts_equal_the_tokenizer():
     import sentencepiece
     from sentencepiece import sentencepiece_model_pb2 as format_
