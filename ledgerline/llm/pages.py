@@ -8,7 +8,9 @@ its host's winning path. A page that lacks the path uses its own best container.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
 reader comments are left out wherever they stand, by tag or by the words of
-their class, id or role.
+their class, id or role. Such words also stand on headings and on wrappers of the
+whole page; an element is not left out for them when it is a heading or holds
+the longest article or most of the running text.
 
 Odd input: a null page gives an empty text; a null or malformed address counts
 as one host; broken markup is read as far as it goes, unclosed elements end
@@ -35,6 +37,11 @@ DROPPED_TAGS = frozenset("""aside audio button canvas dialog embed footer form h
 DROPPED_WORDS = frozenset("""ad ads adsense advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments
     complementary contentinfo cookie cookies disqus footer form header masthead menu modal nav navbar navigation newsletter notice
     pagination popup promo promoted related respond share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
+#: Those of them that mark text which can be longer than the article; it must be all there is to be kept.
+LONG_WORDS = frozenset("ad ads adsense advert advertisement advertising comment comments disqus promo promoted respond sponsor sponsored".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Blocks whose text is mostly headings, links and figures, not running text.
+LISTED_TAGS = HEADINGS | frozenset("li dt dd td th caption figcaption".split())
 BLOCK_TAGS = frozenset("""address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6
     hr html li main ol p pre section summary table tbody td tfoot th thead tr ul""".split()) | DROPPED_TAGS
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -49,15 +56,45 @@ _SPACE = re.compile(r"\s+")
 
 
 class _Node:
-    """An open or closed element: its tag, path from the root, whether it is left out, and its score."""
+    """An open or closed element: its tag, path from the root, whether it is left out, its score, and its words that mark other text."""
 
-    __slots__ = ("tag", "parent", "path", "out", "score")
+    __slots__ = ("tag", "parent", "path", "out", "score", "marks")
 
-    def __init__(self, tag: str, parent: _Node | None, label: str, out: bool, score: float):
-        self.tag, self.parent, self.out, self.score = tag, parent, out, score
+    def __init__(self, tag: str, parent: _Node | None, label: str, out: bool, score: float, marks: frozenset[str] = frozenset()):
+        self.tag, self.parent, self.out, self.score, self.marks = tag, parent, out, score, marks
         self.path = f"{parent.path}>{label}" if parent else label
 
 
+def _up(node: _Node | None) -> Iterator[_Node]:
+    while node is not None:
+        yield node
+        node = node.parent
+
+
+def _without_marked(blocks: list[tuple[_Node, str]]) -> list[tuple[_Node, str]]:
+    """The blocks outside elements whose words mark them as something other than the article."""
+    if not any(node.marks for owner, _ in blocks for node in _up(owner)):
+        return blocks
+    running, articles, total = {}, {}, 0
+    listed = LISTED_TAGS if any(owner.tag not in LISTED_TAGS for owner, _ in blocks) else ()
+    for owner, text in blocks:
+        size = 0 if owner.tag in listed else len(text)
+        total += size
+        for node in _up(owner):
+            running[node] = running.get(node, 0) + size
+            if node.tag in ("article", "main") and not node.marks:
+                articles[node] = articles.get(node, 0) + len(text)
+    around = set(_up(max(articles, key=articles.get))) if articles else set()
+
+    def dropped(node: _Node) -> bool:
+        if not node.marks or node.tag in HEADINGS or node.tag in ("html", "body", "article", "main") or node in around:
+            return False
+        return running[node] < total if node.marks & LONG_WORDS else 2 * running[node] <= total
+
+    drop = {node for node in running if dropped(node)}
+    return [(owner, text) for owner, text in blocks if drop.isdisjoint(_up(owner))]
+
+
 def read_page(page: str) -> list[tuple[_Node, str]]:
     """The text blocks of a page in order, each with its innermost block element; dropped parts are gone."""
     root = _Node("", None, "", False, 0.0)
@@ -112,10 +149,12 @@ def read_page(page: str) -> list[tuple[_Node, str]]:
                     node = match.parent
             values = [(m[1].lower(), (m[2] or m[3] or m[4] or "").lower()) for m in _ATTRIBUTE.finditer(found[2])]
             words = {w for _, value in values for w in _WORD.findall(value)}
-            out = node.out or tag in DROPPED_TAGS or (tag not in ("html", "body", "article", "main") and not DROPPED_WORDS.isdisjoint(words))
+            marks = DROPPED_WORDS & words
+            # Phrases within a block are left out at once; what can hold blocks (custom elements too) is judged with all its text.
+            out = node.out or tag in DROPPED_TAGS or bool(marks and tag not in BLOCK_TAGS and "-" not in tag)
             classes = sorted(re.sub(r"\d+", "#", c) for k, value in values if k == "class" for c in value.split())
             bonus = 2.0 if tag in ("article", "main") or not ARTICLE_WORDS.isdisjoint(words) else 1.0
-            node = _Node(tag, node, ".".join((tag, *classes)), out, bonus)
+            node = _Node(tag, node, ".".join((tag, *classes)), out, bonus, marks)
             if tag in ("script", "style", "textarea", "title"):
                 end = re.compile(f"</{tag}", re.I).search(page, at)
                 at = end.start() if end else size
@@ -123,7 +162,7 @@ def read_page(page: str) -> list[tuple[_Node, str]]:
         while owner.parent and owner.tag not in BLOCK_TAGS:
             owner = owner.parent
     flush()
-    return blocks
+    return _without_marked(blocks)
 
 
 def _best(blocks: list[tuple[_Node, str]]) -> _Node | None:

@@ -109,6 +109,13 @@ def test_page_text():
     assert pages.main_text(None, None) == ""
 
 
+def test_marked_wrappers_and_headings_stay():
+    article = '<article><h2 id="related-work">Related work</h2><p>Long text <span class="share">tweet</span></p></article>'
+    rest = '<div class="comments"><p>a comment that is longer than the article itself</p></div><div class="sidebar"><p>side</p></div>'
+    assert pages.main_text(f'<body><div class="site no-sidebar">{article}{rest}</div>', "") == "Related work\nLong text"
+    assert pages.main_text('<body><div class="no-sidebar"><p>Long text</p><div class="ad">buy</div></div>', "") == "Long text"
+
+
 def test_revealing_terms_are_removed(spark):
     rows = [(i, f"{w} writes Zorblax at z@mail.example {w} today") for i, w in enumerate(["red", "blue", "green", "pink"])]
     rows += [(10 + i, f"others writes at today {i}") for i in range(60)]
