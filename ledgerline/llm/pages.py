@@ -166,7 +166,10 @@ def read_page(page: str) -> list[tuple[_Node, str]]:
 
 
 def _best(blocks: list[tuple[_Node, str]]) -> _Node | None:
-    """The container with most running text directly in it, counting half of what lies one level deeper."""
+    """The container with most running text directly in it, counting half of what lies one level deeper.
+
+    Within an article, or else a main element, it is that whole element: other parts are already gone.
+    """
     sums: dict[int, list] = {}
     for owner, text in blocks:
         holder = owner.parent if owner.tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "pre", "blockquote") and owner.parent else owner
@@ -177,7 +180,11 @@ def _best(blocks: list[tuple[_Node, str]]) -> _Node | None:
                 break
             sums.setdefault(id(holder), [holder, 0.0])[1] += share * len(text) * max(holder.score, 0.5)
             holder = holder.parent
-    return max(sums.values(), key=lambda x: x[1])[0] if sums else None
+    if not sums:
+        return None
+    best = max(sums.values(), key=lambda x: x[1])[0]
+    around = list(_up(best))
+    return next((node for tag in ("article", "main") for node in reversed(around) if node.tag == tag), best)
 
 
 def _within(node: _Node | None, path: str) -> bool:

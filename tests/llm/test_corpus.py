@@ -116,6 +116,12 @@ def test_marked_wrappers_and_headings_stay():
     assert pages.main_text('<body><div class="no-sidebar"><p>Long text</p><div class="ad">buy</div></div>', "") == "Long text"
 
 
+def test_the_whole_article_is_taken():
+    inner = f'<h1>Title</h1><p>intro</p><div class="entry-content"><p>{"long text " * 20}</p></div>'
+    for tag in ("article", "main"):
+        assert pages.main_text(f"<body><{tag}>{inner}</{tag}><p>other</p>", None) == "Title\nintro\n" + ("long text " * 20).strip()
+
+
 def test_revealing_terms_are_removed(spark):
     rows = [(i, f"{w} writes Zorblax at z@mail.example {w} today") for i, w in enumerate(["red", "blue", "green", "pink"])]
     rows += [(10 + i, f"others writes at today {i}") for i in range(60)]
