@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.skew import broadcast_if_small
+from ledgerline.operators.numbering import number_sorted
 
 
 def insert_with_defaults(target: DataFrame, rows: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
@@ -35,18 +35,5 @@ def update_where(target: DataFrame, condition: Column, assignments: Mapping[str,
 
 
 def assign_identity(rows: DataFrame, after: int, order: Sequence[str], id_col: str) -> DataFrame:
-    """Number ``rows`` ``after + 1, after + 2, ...`` in ``order``.
-
-    Rows are grouped into buckets by the first ordering column (a landing
-    file, say); a small table of bucket sizes gives each bucket its starting
-    offset, and rows are numbered within their bucket. No window ever spans
-    all the rows.
-    """
-    bucket = order[0]
-    sizes = rows.groupBy(bucket).agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(bucket, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(bucket).orderBy(*order)
-    numbered = rows.join(broadcast_if_small(offsets), bucket, "inner")
-    return numbered.withColumn(
-        id_col, (F.lit(after) + F.col("_offset") + F.row_number().over(within)).cast("bigint")).drop("_offset")
+    """Number ``rows`` ``after + 1, after + 2, ...`` in ``order``, after a range sort over all tasks."""
+    return number_sorted(rows, order, id_col, start=after + 1)
