@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import (exact_dedup, lattice_lm, mixing, near_dedup, packing, pages, privacy, quality,
-                            token_counts)
+from ledgerline.llm import (exact_dedup, fill_middle, lattice_lm, mixing, near_dedup, packing, pages, privacy, quality,
+                            resampling, sharding, token_counts)
 from ledgerline.llm.tokens import tokenizer_path
 from ledgerline.sources.tables import table_path
 
@@ -64,3 +64,25 @@ def count_document_tokens(spark: SparkSession, data_dir: str, vocabulary: str |
 def score_documents(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Log probability of every document under the subword lattice and under a plain word model."""
     return lattice_lm.score_texts(_read(spark, data_dir, "documents"), vocabulary or tokenizer_path("piece_bpe_32k.model"))
+
+
+def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of every document out of eight, its place there, and its shard once there is a ninth."""
+    shards = sharding.even_shards(8)
+    text = F.coalesce("text", F.lit(""))
+    rows = _read(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("key").alias("law"))
+    rows = sharding.assign_shards(sharding.assign_shards(rows, shards), sharding.with_new_shard(shards), shard="grown_shard")
+    return sharding.number_in_shard(rows).select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def rearrange_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is rearranged for filling in its middle, with digests of the result and of the text restored from it."""
+    out = fill_middle.restore_texts(fill_middle.fill_in_middle(_read(spark, data_dir, "documents")))
+    return out.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("text", 256).alias("output_sha256"),
+                      F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def resample_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twentieth of the documents that is drawn for its likeness to the benchmark, by rank."""
+    return resampling.resample(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))

@@ -43,7 +43,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.scratch import Scratch
-from ledgerline.llm.words import batch_words, chunks, utf8_buffers, window_hashes
+from ledgerline.llm.words import batch_words, small_batches, window_hashes
 from ledgerline.operators.skew import broadcast_if_small
 
 WORDS = 5
@@ -62,14 +62,6 @@ BROADCAST_SKETCHES = 100_000
 BROADCAST_KEYS = 1_000_000
 
 
-def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about CHUNK_BYTES of text, so that many long texts never sit in one result."""
-    for batch in batches:
-        _, offsets = utf8_buffers(batch.column("text"))
-        for first, last in chunks(offsets):
-            yield batch.slice(first, last - first)
-
-
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text."""
     for first, last, hashes, bounds in batch_words(texts):
