@@ -168,3 +168,21 @@ def test_lattice_spells_unknown_characters_in_bytes():
     lattice = lattice_lm.Lattice({"▁": np.log(.5)} | dict.fromkeys(lattice_lm.BYTES.values(), np.log(.1)))
     assert np.allclose(np.exp(lattice.log_probabilities(["é"])), .5 * .1 ** 2)
     assert lattice.count_pieces(["éé"], np.array([2])) == {"▁": 2, "<0xC3>": 4, "<0xA9>": 4}
+
+
+def test_token_ids_equal_the_tokenizer_on_whole_texts():
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    from ledgerline.llm.tokens import WordEncoder, tokenizer_path
+
+    rng = random.Random(4)
+    parts = ["a", "B", "'s", "'", "’", "é", "́", "≠", "1", "23", "!", "??", " ", "\n", "\x01", "\xa0", "İ", "梦", "LL", "'ll", "Σ",
+             "<|startoftext|>", "<|STARTOFTEXT|>", "hello", "Hello,"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(3000)] + [None, "", "long, Text " * 60000]
+    path = tokenizer_path("word_bpe_49k.json")
+    tokenizer, encoder = Tokenizer.from_file(path), WordEncoder(path)
+    for a in range(0, len(texts), 300):
+        lot = texts[a:a + 300]
+        for text, ids in zip(lot, encoder.encode(pa.array(lot))):
+            assert ids.tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
