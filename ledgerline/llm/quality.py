@@ -242,11 +242,11 @@ def judge(docs: DataFrame, model: QualityModel | None) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, model: QualityModel | None) -> DataFrame:
-    """The documents that pass, with all their columns."""
+    """The documents that pass, with all their columns. Only texts go to Python, and only verdicts come back."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(measure(batch.column("text"), shared.value)["kept"].astype(bool)))
+    @F.arrow_udf("boolean")
+    def passes(texts: pa.Array) -> pa.Array:
+        return pa.array(measure(texts, shared.value)["kept"].astype(bool))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.where(passes("text"))
