@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.timeexpr import epoch_micros, ts_literal
 from ledgerline.operators.cdc import OP_BEFORE, OP_DELETE
+from ledgerline.operators.skew import semi_join
 
 
 def history_from_feed(feed: DataFrame, key: str, attrs: Sequence[str], ts: str = "landed_at",
@@ -43,6 +44,24 @@ def history_from_feed(feed: DataFrame, key: str, attrs: Sequence[str], ts: str =
         F.col(ts).alias("valid_from"), F.lead(ts).over(by_key).alias("valid_to"))
 
 
+def extend_history(history: DataFrame | None, newer: DataFrame, key: str) -> DataFrame:
+    """Add versions that all begin after those of ``history``; a key's open version closes where its next one begins."""
+    if history is None:
+        return newer
+    by_key = Window.partitionBy(key).orderBy("valid_from")
+    return history.unionByName(newer).withColumn("valid_to", F.coalesce("valid_to", F.lead("valid_from").over(by_key)))
+
+
+def snapshot_changed(history: DataFrame | None, keys: DataFrame, source: DataFrame, key: str, attrs: Sequence[str],
+                     ts: str, now: dt.datetime) -> DataFrame:
+    """``snapshot_step`` for the keys that may have changed since the last run; all others keep their versions."""
+    source = semi_join(source, keys, key)
+    if history is None:
+        return snapshot_step(None, source, key, attrs, ts, now)
+    stepped = snapshot_step(semi_join(history, keys, key), source, key, attrs, ts, now)
+    return semi_join(history, keys, key, anti=True).unionByName(stepped)
+
+
 def snapshot_step(history: DataFrame | None, source: DataFrame, key: str,
                   attrs: Sequence[str], ts: str, now: dt.datetime,
                   invalidate_hard_deletes: bool = True) -> DataFrame:

@@ -21,8 +21,10 @@ from ledgerline.functions.text import status_is
 from ledgerline.functions.timeexpr import ts_literal
 from ledgerline.operators import scd2
 from ledgerline.operators.merge import high_water_mark_filter, incremental_merge, merge_latest, upsert_append_columns
+from ledgerline.operators.skew import semi_join
 from ledgerline.operators.temporal import pit_join
-from ledgerline.session import new_run_folder
+from ledgerline.session import kept_folder, new_run_folder
+from ledgerline.sources.keyed import KeyedTable
 from ledgerline.sources.store import materialize
 from ledgerline.sources.tables import read_table
 from ledgerline.streaming.curated_stream import run_curated_stream
@@ -178,31 +180,61 @@ def stg_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return _staging(spark, data_dir, "cards")
 
 
-def snapshot_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer history as if snapshotted after every landing run."""
-    return history(_bronze(spark, data_dir, "customers"), "customers")
+def _kept_history(spark: SparkSession, data_dir: str, entity: str, upto: dt.datetime | None = None) -> DataFrame:
+    """The history kept for an entity, after adding the versions that landed since it was last run."""
+    _, key, attrs = ENTITIES[entity]
+    kept = KeyedTable(spark, kept_folder(spark, data_dir, f"snapshot_{entity}"), key)
+    feed, last = _bronze(spark, data_dir, entity), kept.last_batch("landed")
+    feed = landed_upto(feed, upto) if upto else feed
+    newest = feed.agg(F.max("landed_at").cast("string")).first()[0]
+    if last is not None and (newest is None or newest <= last):
+        return kept.latest()
+    if last is not None:
+        feed = feed.where(F.col("landed_at") > F.lit(last).cast("timestamp_ntz"))
+    return kept.advance(scd2.history_from_feed(feed, key, attrs), lambda old, new: scd2.extend_history(old, new, key),
+                        "landed", newest)
+
+
+def snapshot_customers(spark: SparkSession, data_dir: str, upto: dt.datetime | None = None) -> DataFrame:
+    """Customer history, kept between runs: a version for every landing (up to a time, if given)."""
+    return _kept_history(spark, data_dir, "customers", upto)
+
 
+def snapshot_cards(spark: SparkSession, data_dir: str, upto: dt.datetime | None = None) -> DataFrame:
+    """Card history, kept between runs: a version for every landing (up to a time, if given)."""
+    return _kept_history(spark, data_dir, "cards", upto)
 
-def snapshot_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Card history as if snapshotted after every landing run."""
-    return history(_bronze(spark, data_dir, "cards"), "cards")
 
+def snapshot_hard_deletes(spark: SparkSession, data_dir: str, last_run: dt.datetime = LOG_SNAPSHOT_LAST_RUN) -> DataFrame:
+    """Card history from the change log, snapshotted daily up to ``last_run``, closing deleted cards.
+
+    Kept between runs: only cards that changed since the last one are replayed.
+    """
+    log = read_table(spark, data_dir, "card_log").where(F.col("commit_ts") <= ts_literal(last_run))
+    kept = KeyedTable(spark, kept_folder(spark, data_dir, "snapshot_hard_deletes"), "card_id")
+    last = kept.last_batch("run")
+    if last is not None and last >= last_run.isoformat():
+        return kept.latest()
+    changed = log if last is None else log.where(F.col("commit_ts") > ts_literal(dt.datetime.fromisoformat(last)))
+
+    def replay(history: DataFrame | None, keys: DataFrame) -> DataFrame:
+        own = log if history is None else semi_join(log, keys, "card_id")
+        again = scd2.history_from_log_runs(own, "card_id", schemas.CARD_ATTRS, "updated_at", LOG_SNAPSHOT_FIRST_RUN, last_run)
+        return again if history is None else semi_join(history, keys, "card_id", anti=True).unionByName(again)
 
-def snapshot_hard_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Card history from the change log, snapshotted daily, closing deleted cards."""
-    log = read_table(spark, data_dir, "card_log")
-    return scd2.history_from_log_runs(log, "card_id", schemas.CARD_ATTRS, "updated_at",
-                                      LOG_SNAPSHOT_FIRST_RUN, LOG_SNAPSHOT_LAST_RUN)
+    return kept.advance(changed.select("card_id").distinct(), replay, "run", last_run.isoformat())
 
 
 def dim_customers_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer type 2 dimension with validity interval and current flag."""
-    return customer_dim(spark, data_dir)
+    """Customer type 2 dimension with validity interval and current flag, written in full from the kept history."""
+    history = snapshot_customers(spark, data_dir)
+    return materialize(scd2.dimension(history, schemas.CUSTOMER_KEY, schemas.CUSTOMER_ATTRS), "dim_customers_scd2")
 
 
 def dim_cards_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Card type 2 dimension with validity interval and current flag."""
-    return card_dim(spark, data_dir)
+    """Card type 2 dimension with validity interval and current flag, written in full from the kept history."""
+    history = snapshot_cards(spark, data_dir)
+    return materialize(scd2.dimension(history, schemas.CARD_KEY, schemas.CARD_ATTRS), "dim_cards_scd2")
 
 
 def fct_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,22 +247,30 @@ def fct_transactions_closed_bounds(spark: SparkSession, data_dir: str) -> DataFr
     return fact_table(spark, data_dir, closed=True)
 
 
-def fct_transactions_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact maintained by daily runs, each resolved against that run's dimensions.
+def fct_transactions_incremental(spark: SparkSession, data_dir: str, last_run: dt.datetime = FACT_LAST_RUN) -> DataFrame:
+    """The fact maintained by daily runs up to ``last_run``, each resolved against that run's dimensions.
 
-    Replayed in one pass: a row is last written by the run that first sees
-    its landing, and is resolved against the card versions visible at that
-    run (versions landed later are ignored, later closings are not yet known).
+    The fact is kept between runs. All daily runs since the last one are worked
+    out in one pass: a row is last written by the run that first sees its
+    landing, and is resolved against the card versions visible at that run
+    (versions landed later are ignored, later closings are not yet known).
     """
-    feed = landed_upto(_bronze(spark, data_dir, "transactions"), FACT_LAST_RUN)
-    idx, run_time, _ = scd2.run_bucket("landed_at", FACT_FIRST_RUN, FACT_LAST_RUN, dt.timedelta(days=1))
-    staging = curated(feed, "transaction_id", FACT_LAST_RUN).withColumn("processed_at", run_time)
-    cards = materialize(dimension(landed_upto(_bronze(spark, data_dir, "cards"), FACT_LAST_RUN),
-                                  "cards"), "dim_cards_scd2")
+    kept = KeyedTable(spark, kept_folder(spark, data_dir, "fct_transactions_incremental"), "transaction_id",
+                      spread=("card_id", "event_ts", "amount", "landed_at"))
+    last = kept.last_batch("run")
+    if last is not None and last >= last_run.isoformat():
+        return kept.latest()
+    feed = landed_upto(_bronze(spark, data_dir, "transactions"), last_run)
+    if last is not None:
+        feed = feed.where(F.col("landed_at") > ts_literal(dt.datetime.fromisoformat(last)))
+    _, run_time, _ = scd2.run_bucket("landed_at", FACT_FIRST_RUN, last_run, dt.timedelta(days=1))
+    staging = curated(feed, "transaction_id", last_run).withColumn("processed_at", run_time)
+    cards = materialize(dimension(landed_upto(_bronze(spark, data_dir, "cards"), last_run), "cards"), "dim_cards_scd2")
     txns = staging.select(*[c for c in FACT_COLUMNS if c != "customer_id"])
-    rows = pit_join(txns, cards, "card_id", "event_ts", {"customer_id": "customer_id"},
-                    as_of="processed_at")
-    return rows.select(*FACT_COLUMNS)
+    rows = pit_join(txns, cards, "card_id", "event_ts", {"customer_id": "customer_id"}, as_of="processed_at")
+    return kept.advance(rows.select(*FACT_COLUMNS),
+                        lambda old, new: new if old is None else upsert_append_columns(old, new, "transaction_id"),
+                        "run", last_run.isoformat())
 
 
 def customer_net_by_holder(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ executors, so a lost executor never loses committed state.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -59,3 +60,8 @@ def state_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, never-used folder under the state root for one job's state."""
     return f"{state_root(spark)}/{purpose}/run-{uuid.uuid4().hex[:12]}"
+
+
+def kept_folder(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The folder in which a job keeps ``name`` between runs over the same input folder."""
+    return f"{state_root(spark)}/kept/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}/{name}"

@@ -2,34 +2,23 @@
 
 The stream reads the bronze Parquet folder with the declared schema and a
 checkpoint, so every micro-batch holds only rows not consumed before, and a
-restart resumes after the last committed offset. Each micro-batch is merged
-into the curated table with ``merge_newest`` and written as a new version
-numbered after the batch; a retried batch finds its version committed and
-does nothing, so the sink is idempotent. Batches are counted from the version
-the table had when their checkpoint was first used, so a new checkpoint on an
-existing table adds to it. No watermark is used: late landings
-are ordinary rows, and the merge keeps the latest landed row per key.
+restart resumes after the last committed offset. Each micro-batch is reduced to
+one row per key and merged into the buckets of the curated table that hold its
+keys. The table notes the last batch of every checkpoint, so a retried batch
+changes nothing, and several streams can feed one table. No watermark is used:
+late landings are ordinary rows, and the merge keeps the latest landed row per key.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ledgerline.operators.merge import merge_newest, stamp_missing_time
-from ledgerline.sources.store import VersionedTable, path_exists, write_parquet
-
-
-def _first_version(spark: SparkSession, table: VersionedTable, checkpoint: str) -> int:
-    """The table's version when this checkpoint was first used, noted beside the table."""
-    note = f"{table.root}/stream-{hashlib.sha256(checkpoint.encode()).hexdigest()[:16]}"
-    if not path_exists(spark, f"{note}/_SUCCESS"):
-        write_parquet(spark.createDataFrame([(table.latest_version() or 0,)], "version long"), note)
-    return spark.read.parquet(note).first()[0]
+from ledgerline.operators.merge import merge_latest, merge_newest
+from ledgerline.sources.keyed import KeyedTable
 
 
 def start_curated_stream(spark: SparkSession, source_dir: str, schema: StructType, key: str,
@@ -42,10 +31,7 @@ def start_curated_stream(spark: SparkSession, source_dir: str, schema: StructTyp
     ``available_now`` drains what is there and stops (a scheduled run);
     ``processing_time`` (for example ``'20 minutes'``) keeps polling instead.
     """
-    table = VersionedTable(spark, table_root)
-    table.create_if_absent(spark.createDataFrame([], schema))
-
-    first = _first_version(spark, table, checkpoint)
+    table = KeyedTable(spark, table_root, key, spread=order[1:])
 
     reader = spark.readStream.schema(schema)
     if file_glob:
@@ -55,12 +41,7 @@ def start_curated_stream(spark: SparkSession, source_dir: str, schema: StructTyp
     stream = reader.parquet(source_dir)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        version = first + batch_id + 1
-        if table.is_committed(version):
-            return
-        previous = table.latest(before=version)
-        stamped = stamp_missing_time(batch, order[0], now)
-        table.commit(merge_newest(previous, stamped, key, order), version)
+        table.advance(merge_latest(batch, key, now, order), lambda old, new: merge_newest(old, new, key, order), checkpoint, batch_id)
 
     writer = stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now and not processing_time \
@@ -77,4 +58,5 @@ def run_curated_stream(spark: SparkSession, source_dir: str, schema: StructType,
     exc = query.exception()
     if exc is not None:
         raise RuntimeError(f"curated stream failed: {exc}")
-    return VersionedTable(spark, table_root).latest()
+    merged = KeyedTable(spark, table_root, key).latest()
+    return spark.createDataFrame([], schema) if merged is None else merged

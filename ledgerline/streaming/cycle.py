@@ -1,13 +1,13 @@
 """The scheduled warehouse cycle: one landing batch through every layer, in order.
 
 ``run_cycle`` merges the batch into the curated tables, advances both type 2
-snapshots against the whole curated tables, copies the increment into
-staging, rebuilds the dimensions, resolves and merges the new facts, and
-runs the quality checks on the result. Dimensions always advance before the
-fact of the same batch. Every layer is a ``VersionedTable`` numbered by the
-cycle, so a retried cycle finds its versions committed and changes nothing,
-and a failed cycle leaves the previous versions as the state. It can be
-called from a scheduler or from ``foreachBatch`` of a stream.
+snapshots for the keys of the batch, copies the increment into staging, rebuilds
+the dimensions, resolves and merges the new facts, and runs the quality checks on
+the result. Dimensions always advance before the fact of the same batch. Curated
+tables, staging, snapshots and the fact lie in buckets by key, of which a cycle
+rewrites only those with keys of its batch; dimensions and check reports are
+written whole. Every table notes the cycle, so a retried one changes nothing. It can
+be called from a scheduler or from ``foreachBatch`` of a stream.
 """
 
 from __future__ import annotations
@@ -20,21 +20,32 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.timeexpr import ts_literal
 from ledgerline.operators import scd2
-from ledgerline.operators.merge import incremental_merge, merge_newest, stamp_missing_time
+from ledgerline.operators.merge import (high_water_mark_filter, merge_latest, merge_newest, upsert_append_columns,
+                                        upsert_sync_schema)
 from ledgerline.plans import warehouse as W
+from ledgerline.sources.keyed import KeyedTable
 from ledgerline.sources.store import VersionedTable
 
 ENTITY_ORDER = ("customers", "cards", "transactions")
 
 
+#: Columns that spread rows without a key.
+LANDED_AS, FACT_ROW = ("_file", "_row"), ("card_id", "event_ts", "amount", "landed_at")
+#: Key and spreading columns of the tables kept in buckets.
+KEYED = {f"{layer}_{entity}": (W.ENTITIES[entity][1], LANDED_AS) for layer in ("curated", "stg") for entity in ENTITY_ORDER} | {
+    "snapshot_customers": ("customer_id", ()), "snapshot_cards": ("card_id", ()), "fct_transactions": ("transaction_id", FACT_ROW)}
+
+
 class WarehouseState:
-    """The versioned tables of one warehouse under a root folder."""
+    """The tables of one warehouse under a root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def table(self, name: str) -> VersionedTable:
+    def table(self, name: str) -> KeyedTable | VersionedTable:
+        if name in KEYED:
+            return KeyedTable(self.spark, f"{self.root}/{name}", *KEYED[name])
         return VersionedTable(self.spark, f"{self.root}/{name}")
 
 
@@ -43,27 +54,29 @@ def run_cycle(spark: SparkSession, state: WarehouseState, batch: Mapping[str, Da
     """Carry one batch of bronze rows (per entity) through the warehouse; return the check report."""
     from ledgerline.plans.checks import suite
 
-    curated, staging, dims = {}, {}, {}
+    staging, dims = {}, {}
     for entity in ENTITY_ORDER:
         _, key, attrs = W.ENTITIES[entity]
-        cur_table = state.table(f"curated_{entity}")
-        rows = stamp_missing_time(batch[entity], "landed_at", now)
-        curated[entity] = cur_table.commit(merge_newest(cur_table.latest(before=cycle), rows, key), cycle)
+        rows = merge_latest(batch[entity], key, now)
+        curated = state.table(f"curated_{entity}").advance(
+            rows, lambda old, new, key=key: merge_newest(old, new, key), "cycle", cycle)
 
         stg_table = state.table(f"stg_{entity}")
-        staging[entity] = stg_table.commit(
-            incremental_merge(curated[entity], stg_table.latest(before=cycle), key), cycle)
+        staging[entity] = stg_table.advance(
+            high_water_mark_filter(curated, stg_table.latest()),
+            lambda old, new, key=key: new if old is None else upsert_sync_schema(old, new, key), "cycle", cycle)
 
         if entity != "transactions":
-            snap_table = state.table(f"snapshot_{entity}")
-            history = snap_table.commit(
-                scd2.snapshot_step(snap_table.latest(before=cycle), curated[entity], key, attrs,
-                                   "landed_at", now), cycle)
+            history = state.table(f"snapshot_{entity}").advance(
+                rows.where(F.col(key).isNotNull()).select(key),
+                lambda old, keys, source=curated, key=key, attrs=attrs: scd2.snapshot_changed(
+                    old, keys, source, key, attrs, "landed_at", now), "cycle", cycle)
             dims[entity] = state.table(f"dim_{entity}").commit(scd2.dimension(history, key, attrs), cycle)
 
     fact_table = state.table("fct_transactions")
-    fact = fact_table.commit(W.merge_fact(fact_table.latest(before=cycle), staging["transactions"],
-                                          dims["cards"], dims["customers"], now), cycle)
+    increment = W.build_fact(high_water_mark_filter(staging["transactions"], fact_table.latest()), dims["cards"], None, now)
+    fact = fact_table.advance(
+        increment, lambda old, new: new if old is None else upsert_append_columns(old, new, "transaction_id"), "cycle", cycle)
     report = suite(staging["transactions"], staging["customers"], staging["cards"],
                    dims["customers"], dims["cards"], fact, now)
     return state.table("dq_report").commit(

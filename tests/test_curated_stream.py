@@ -42,3 +42,18 @@ def test_time_literals_ignore_the_session_zone(spark):
             assert spark.range(1).select(ts_literal(NOW).cast("string")).first()[0] == "2024-06-01 00:00:00"
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_two_streams_take_turns_on_one_table(spark, tmp_path):
+    table = str(tmp_path / "table")
+    schema = _land(spark, str(tmp_path / "one"), [1])
+    _land(spark, str(tmp_path / "two"), [10])
+
+    def run(name):
+        return _ids(run_curated_stream(spark, str(tmp_path / name), schema, "id", table, str(tmp_path / f"c-{name}"), NOW))
+
+    assert run("one") == [1] and run("two") == [1, 10]
+    _land(spark, str(tmp_path / "one"), [2])
+    assert run("one") == [1, 2, 10]
+    _land(spark, str(tmp_path / "two"), [11])
+    assert run("two") == [1, 2, 10, 11]
