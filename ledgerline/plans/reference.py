@@ -41,6 +41,7 @@ READS_JOBS = {
     "utilized_credit": (FACT, CARDS),
     "avg_utilization_per_customer": (FACT, CUSTOMERS),
     "geo_rollup": (FACT, CUSTOMERS),
+    "star_report": ("bi_fct_transactions", "bi_dim_customers", "bi_dim_cards"),
 }
 
 
