@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.functions.text import status_is
+
 OP_DELETE, OP_INSERT, OP_BEFORE, OP_UPDATE = 1, 2, 3, 4
 ORDER = ("start_lsn", "seqval")
 
@@ -68,6 +70,48 @@ def net_changes(log: DataFrame, key: str, payload: Sequence[str],
             .where(F.col("net_op").isNotNull()))
 
 
+def landed_against_source(log: DataFrame, key: str, payload: Sequence[str], compare: Sequence[str]) -> DataFrame:
+    """Keys (``row_id``) on which an upsert-only copy of the log's table disagrees with the table, and the ``issue``.
+
+    The copy is what daily extracts leave behind: each day's net changes land without
+    their operation, so a delete is stored like any other row, and a key that only
+    lived within one day never lands. One aggregation gives each key's last change per
+    day and whether it landed, a second one both end states; there is no loop over days.
+    """
+    last = F.struct(*ORDER, "operation", *payload)
+    daily = _changes(log).groupBy(key, F.to_date("commit_ts").alias("_day")).agg(
+        F.min(F.struct(*ORDER, "operation")).alias("_first"), F.max(last).alias("_last"))
+    cancelled = (F.col("_first.operation") == OP_INSERT) & (F.col("_last.operation") == OP_DELETE)
+    ends = daily.groupBy(key).agg(F.max(F.when(~cancelled, F.struct("_day", "_last"))).alias("_copy"), F.max("_last").alias("_source"))
+    held, live = F.col("_copy").isNotNull(), F.col("_source.operation") != OP_DELETE
+    same = F.lit(True)
+    for c in compare:
+        same = same & F.col(f"_copy._last.{c}").eqNullSafe(F.col(f"_source.{c}"))
+    issue = F.when(held & ~live, "deleted_at_source").when(~held & live, "missing").when(held & live & ~same, "stale")
+    return ends.select(F.col(key).alias("row_id"), issue.alias("issue")).where("issue IS NOT NULL")
+
+
+def first_event_losses(log: DataFrame, status: str) -> DataFrame:
+    """Losses by purchase month and whole days from purchase to the first change that carries ``status``.
+
+    The log is read once: each transaction keeps its last amount and event time and
+    the time of that first change. Everything after works on a row per month and age.
+    """
+    order, at = F.struct(*ORDER), F.struct(*ORDER, "commit_ts")
+    each = _changes(log).groupBy("transaction_id").agg(
+        F.max_by(F.struct("amount", "event_ts"), order).alias("_t"), F.min(F.when(status_is("status", status), at)).alias("_hit"))
+    age = F.floor(F.timestamp_diff("MICROSECOND", F.col("_t.event_ts"), F.col("_hit.commit_ts")) / F.lit(86_400_000_000)).cast("int")
+    ages = each.groupBy(F.trunc(F.to_date("_t.event_ts"), "month").alias("purchase_month"), age.alias("age_days")).agg(
+        F.count("*").alias("chargebacks"), F.sum("_t.amount").alias("_amount"))
+    month = Window.partitionBy("purchase_month")
+    hit = F.when(F.col("age_days").isNotNull(), F.col("_amount"))
+    losses = ages.withColumns({"_all": F.sum("_amount").over(month), "_upto": F.sum(hit).over(month.orderBy("age_days"))})
+    return losses.where("age_days IS NOT NULL").select(
+        "purchase_month", "age_days", "chargebacks", F.col("_amount").cast("decimal(28,2)").alias("amount"),
+        F.col("_upto").cast("decimal(28,2)").alias("cumulative_amount"),
+        F.when(F.col("_all") != 0, F.col("_upto").cast("double") / F.col("_all").cast("double")).alias("loss_rate"))
+
+
 def state_as_of(log: DataFrame, key: str, payload: Sequence[str],
                 lsn: str | None = None) -> DataFrame:
     """The source table as it stood at ``lsn`` (default: the whole log).

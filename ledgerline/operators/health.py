@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.timeexpr import seconds_between, ts_literal
@@ -86,3 +86,25 @@ def failures_by_workflow(run_log: DataFrame) -> DataFrame:
         F.count_if(failed).cast("bigint").alias("failed"),
         F.count_if(F.col("state") == "upstream_failed").cast("bigint").alias("upstream_failed"),
         F.count_distinct(F.when(failed, F.col("run_id"))).cast("bigint").alias("failed_runs"))
+
+
+def workflow_runs(run_log: DataFrame, max_seconds: int = 1800) -> DataFrame:
+    """One row per workflow run: outcome, retries, duration, and whether it ran late or into another run.
+
+    Runs of a workflow are sorted by when they were queued; a run overlaps another
+    exactly when the next one, or one queued at the same moment, was queued before it ended.
+    """
+    tasks = run_log.groupBy("dag_id", "run_id", "task_id").agg(
+        F.max_by("state", F.struct("try_number", "attempt_id")).alias("state"), F.count_if(F.col("try_number") > 1).alias("retries"),
+        F.min("queued_at").alias("queued_at"), F.max("ended_at").alias("ended_at"))
+    runs = tasks.groupBy("dag_id", "run_id").agg(
+        F.count("*").alias("tasks"), F.sum("retries").alias("retries"),
+        F.when(F.bool_or(F.col("state") == "running"), "running").when(F.bool_and(F.col("state") == "success"), "success")
+        .otherwise("failed").alias("outcome"), F.min("queued_at").alias("queued_at"), F.max("ended_at").alias("_ended"))
+    runs = runs.withColumn("ended_at", F.when(F.col("outcome") != "running", F.col("_ended"))).drop("_ended")
+    order = Window.partitionBy("dag_id").orderBy("queued_at")
+    following, tied = F.lead("queued_at").over(order), F.lag("queued_at").over(order) == F.col("queued_at")
+    meets = F.coalesce(following < F.col("ended_at"), F.lit(False)) | (F.coalesce(tied, F.lit(False)) & (F.col("queued_at") < F.col("ended_at")))
+    duration = seconds_between("queued_at", "ended_at")
+    return runs.withColumns({"duration_s": duration, "late": duration > max_seconds,
+                             "overlaps": F.when(F.col("ended_at").isNotNull(), meets)})

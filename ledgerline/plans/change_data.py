@@ -148,3 +148,18 @@ def apply_status_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     updated = update_where(flagged, F.col("_hit"), {"status": F.lit("chargeback"),
                                                     "updated_at": ts_literal(W.REPORT_NOW)})
     return updated.select(*target.columns)
+
+
+def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows on which the upsert-only warehouse disagrees with the source."""
+    found = []
+    for table in LOGS:
+        log, key, payload = _log(spark, data_dir, table)
+        compare = [c for c in payload if c not in ("created_at", "updated_at")]
+        found.append(cdc.landed_against_source(log, key, payload, compare).select(F.lit(table).alias("table_name"), "row_id", "issue"))
+    return found[0].unionByName(found[1]).unionByName(found[2])
+
+
+def chargeback_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chargeback losses by purchase month and days since purchase."""
+    return cdc.first_event_losses(read_table(spark, data_dir, "txn_log"), "CHARGEBACK")

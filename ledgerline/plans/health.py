@@ -45,3 +45,8 @@ def compute_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
 def failures_by_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failure counts per workflow."""
     return health.failures_by_workflow(read_table(spark, data_dir, "run_log"))
+
+
+def workflow_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome, retries, duration and overlaps of every workflow run."""
+    return health.workflow_runs(read_table(spark, data_dir, "run_log"))

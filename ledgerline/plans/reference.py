@@ -41,6 +41,9 @@ READS_JOBS = {
     "utilized_credit": (FACT, CARDS),
     "avg_utilization_per_customer": (FACT, CUSTOMERS),
     "geo_rollup": (FACT, CUSTOMERS),
+    "exposure_history": (CARDS,),
+    "portfolio_scorecard": (FACT, CARDS, CUSTOMERS),
+    "merchant_matches": ("curated_transactions",),
     "star_report": ("bi_fct_transactions", "bi_dim_customers", "bi_dim_cards"),
 }
 

@@ -6,13 +6,17 @@ so the bronze-to-fact plan runs once however many passes a report makes.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.timeexpr import month_start
 from ledgerline.operators import marts
+from ledgerline.operators.matching import match_merchants
 from ledgerline.operators.measures import fact_measures, join_slices
 from ledgerline.operators.policies import Principal, rls_customer_state
+from ledgerline.operators.portfolio import daily_exposure, portfolio_measures
 from ledgerline.operators.scd2 import current_rows
 from ledgerline.operators.skew import broadcast_if_small, lookup_join
 from ledgerline.plans import warehouse as W
@@ -204,3 +208,26 @@ def geo_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def calendar_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free calendar over the span of event dates."""
     return marts.calendar(W.fact_table(spark, data_dir))
+
+
+def exposure_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards, limits, used credit and leverage per product at each day's end."""
+    products = read_table(spark, data_dir, "card_products").select("card_id", "product")
+    cards = materialize(W.card_dim(spark, data_dir), "dim_cards_scd2")
+    return daily_exposure(lookup_join(cards, products, "card_id"), ["product"])
+
+
+def portfolio_scorecard(spark: SparkSession, data_dir: str, customer_slices: Sequence[str] = ("region", "segment"),
+                        card_slices: Sequence[str] = ()) -> DataFrame:
+    """Customers, cards, limits, credit use and amount per customer, by any columns of the two dimensions."""
+    profiles = read_table(spark, data_dir, "customer_profiles").select("customer_id", "segment")
+    customers = lookup_join(_current_customers_with_region(spark, data_dir), profiles, "customer_id")
+    return portfolio_measures(W.fact_table(spark, data_dir), customers, _current_cards_with_product(spark, data_dir),
+                              customer_slices, card_slices)
+
+
+def merchant_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known merchant behind every merchant text of the transactions, and how it was found."""
+    txns = W.curated(read_table(spark, data_dir, "bronze_txns"), "transaction_id")
+    texts = txns.where("merchant IS NOT NULL").groupBy("merchant").agg(F.count("*").alias("txn_count"))
+    return match_merchants(texts, read_table(spark, data_dir, "merchant_codes"))
