@@ -43,6 +43,7 @@ READS_JOBS = {
     "geo_rollup": (FACT, CUSTOMERS),
     "exposure_history": (CARDS,),
     "portfolio_scorecard": (FACT, CARDS, CUSTOMERS),
+    "card_bursts": ("curated_transactions",),
     "merchant_matches": ("curated_transactions",),
     "star_report": ("bi_fct_transactions", "bi_dim_customers", "bi_dim_cards"),
 }

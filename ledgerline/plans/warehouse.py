@@ -27,6 +27,7 @@ from ledgerline.session import kept_folder, new_run_folder
 from ledgerline.sources.keyed import KeyedTable
 from ledgerline.sources.store import materialize
 from ledgerline.sources.tables import read_table
+from ledgerline.streaming.burst_stream import run_burst_stream
 from ledgerline.streaming.curated_stream import run_curated_stream
 
 REPORT_NOW = dt.datetime(2024, 7, 1)
@@ -132,12 +133,15 @@ def fact_table(spark: SparkSession, data_dir: str, now: dt.datetime = REPORT_NOW
 
 # ---------------------------------------------------------------- jobs
 
+def _stream_source(data_dir: str, table: str) -> str:
+    """A pattern that only this table fits: a stream then reads it as one file or as a folder of part files."""
+    return f"{data_dir.rstrip('/')}/{table}.parque[t]"
+
+
 def _curated_stream(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     table, key, _ = ENTITIES[entity]
     root = new_run_folder(spark, f"curated_{entity}")
-    # A pattern that only this table fits: a stream then reads it as one file or as a folder of part files.
-    source = f"{data_dir.rstrip('/')}/{table}.parque[t]"
-    return run_curated_stream(spark, source, schemas.TABLES[table], key, f"{root}/table",
+    return run_curated_stream(spark, _stream_source(data_dir, table), schemas.TABLES[table], key, f"{root}/table",
                               f"{root}/checkpoint", REPORT_NOW)
 
 
@@ -156,6 +160,12 @@ def curated_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return _curated_stream(spark, data_dir, "cards")
 
 
+def card_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of card use: transactions of one card, each at most ten minutes after the one before."""
+    root = new_run_folder(spark, "card_bursts")
+    return run_burst_stream(spark, _stream_source(data_dir, "bronze_txns"), schemas.BRONZE_TXNS, root, f"{root}/checkpoint", REPORT_NOW)
+
+
 def _staging(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     _, key, _ = ENTITIES[entity]
     feed = _bronze(spark, data_dir, entity)

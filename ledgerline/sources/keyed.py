@@ -39,12 +39,14 @@ class KeyedTable:
         spread = [F.when(F.col(self.key).isNull(), F.col(c).cast("string")) for c in self.spread]
         return F.pmod(F.xxhash64(F.col(self.key), *spread), F.lit(self.buckets)).cast("int")
 
-    def state(self) -> dict:
-        """The newest version: its number, the folders of the buckets, the schema, and the last batch of each source."""
-        numbers = [int(name[:-5]) for name in list_files(self.spark, f"{self.root}/versions") if name.endswith(".json")]
-        if not numbers:
+    def state(self, version: int | None = None) -> dict:
+        """A version (the newest by default): its number, the folders of the buckets, the schema, and the last batch of each source."""
+        if version is None:
+            numbers = [int(name[:-5]) for name in list_files(self.spark, f"{self.root}/versions") if name.endswith(".json")]
+            version = max(numbers, default=0)
+        if not version:
             return {"version": 0, "buckets": self.buckets, "folders": {}, "schema": None, "batches": {}}
-        return json.loads(read_text(self.spark, f"{self.root}/versions/{max(numbers):012d}.json"))
+        return json.loads(read_text(self.spark, f"{self.root}/versions/{version:012d}.json"))
 
     def _read(self, state: dict, buckets: Sequence[int] | None = None) -> DataFrame | None:
         if state["schema"] is None:
@@ -57,6 +59,17 @@ class KeyedTable:
         """The whole table, or None if nothing was ever written."""
         return self._read(self.state())
 
+    def changes(self, after: int) -> tuple[int, DataFrame | None]:
+        """The newest version's number, and all rows that it or version ``after`` has and the other lacks.
+
+        Only buckets that were rewritten in between are read.
+        """
+        old, new = self.state(after), self.state()
+        moved = [int(b) for b in old["folders"].keys() | new["folders"].keys() if old["folders"].get(b) != new["folders"].get(b)]
+        now = self._read(new, moved)
+        before = self._read(old | {"schema": new["schema"]}, moved)
+        return new["version"], None if now is None else before.exceptAll(now).unionByName(now.exceptAll(before))
+
     def last_batch(self, source: str):
         """What was last noted for ``source``."""
         return self.state()["batches"].get(source)

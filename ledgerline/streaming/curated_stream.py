@@ -12,7 +12,7 @@ late landings are ordinary rows, and the merge keeps the latest landed row per k
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -25,11 +25,13 @@ def start_curated_stream(spark: SparkSession, source_dir: str, schema: StructTyp
                          table_root: str, checkpoint: str, now: dt.datetime, *,
                          file_glob: str | None = None, max_files_per_trigger: int | None = None,
                          order: Sequence[str] = ("landed_at", "_file", "_row"),
-                         available_now: bool = True, processing_time: str | None = None):
+                         available_now: bool = True, processing_time: str | None = None,
+                         after_batch: Callable[[], None] | None = None):
     """Start the streaming merge; returns the running ``StreamingQuery``.
 
     ``available_now`` drains what is there and stops (a scheduled run);
     ``processing_time`` (for example ``'20 minutes'``) keeps polling instead.
+    ``after_batch`` is called once each batch is merged, also when it is retried.
     """
     table = KeyedTable(spark, table_root, key, spread=order[1:])
 
@@ -42,6 +44,8 @@ def start_curated_stream(spark: SparkSession, source_dir: str, schema: StructTyp
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         table.advance(merge_latest(batch, key, now, order), lambda old, new: merge_newest(old, new, key, order), checkpoint, batch_id)
+        if after_batch:
+            after_batch()
 
     writer = stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now and not processing_time \
