@@ -43,6 +43,8 @@ READS_JOBS = {
     "geo_rollup": (FACT, CUSTOMERS),
     "exposure_history": (CARDS,),
     "portfolio_scorecard": (FACT, CARDS, CUSTOMERS),
+    "schema_change_rollout": ("curated_transactions", CARDS),
+    "erase_customers": (CUSTOMERS,),
     "card_bursts": ("curated_transactions",),
     "merchant_matches": ("curated_transactions",),
     "star_report": ("bi_fct_transactions", "bi_dim_customers", "bi_dim_cards"),

@@ -20,8 +20,9 @@ from ledgerline import schemas
 from ledgerline.functions.text import status_is
 from ledgerline.functions.timeexpr import ts_literal
 from ledgerline.operators import scd2
-from ledgerline.operators.merge import high_water_mark_filter, incremental_merge, merge_latest, upsert_append_columns
-from ledgerline.operators.skew import semi_join
+from ledgerline.operators.merge import (high_water_mark_filter, incremental_merge, merge_latest, upsert_append_columns,
+                                        upsert_sync_schema)
+from ledgerline.operators.skew import lookup_join, semi_join
 from ledgerline.operators.temporal import pit_join
 from ledgerline.session import kept_folder, new_run_folder
 from ledgerline.sources.keyed import KeyedTable
@@ -83,13 +84,16 @@ def build_fact(staging: DataFrame, card_dim: DataFrame, customer_dim: DataFrame
     Half-open versions of one key never overlap, so the customer hop can match
     at most one version and contributes no column; it is only performed in
     closed mode, where boundary events match two versions and multiply rows.
+    A column that staging lacks is left out, and one that it has gained is added.
     """
-    txns = staging.select(*[c for c in FACT_COLUMNS if c not in ("customer_id", "processed_at")])
+    new = [c for c in staging.columns if c not in (*FACT_COLUMNS, "_file", "_row")]
+    columns = [*[c for c in FACT_COLUMNS if c in (*staging.columns, "customer_id", "processed_at")], *new]
+    txns = staging.select(*[c for c in columns if c not in ("customer_id", "processed_at")])
     rows = pit_join(txns, card_dim, "card_id", "event_ts", {"customer_id": "customer_id"},
                     closed=closed)
     if closed and customer_dim is not None:
         rows = pit_join(rows, customer_dim, "customer_id", "event_ts", {}, closed=True)
-    return rows.withColumn("processed_at", ts_literal(now)).select(*FACT_COLUMNS)
+    return rows.withColumn("processed_at", ts_literal(now)).select(*columns)
 
 
 def merge_fact(target: DataFrame | None, staging: DataFrame, card_dim: DataFrame,
@@ -283,6 +287,28 @@ def fct_transactions_incremental(spark: SparkSession, data_dir: str, last_run: d
                         "run", last_run.isoformat())
 
 
+def schema_change_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact after a second run in which the source has lost ``currency`` and gained ``mcc``.
+
+    Staging takes over the source's columns. The fact keeps its own, gains the new
+    one, and is only rewritten where the second run brings rows.
+    """
+    root, key = new_run_folder(spark, "schema_change"), "transaction_id"
+    staging = KeyedTable(spark, f"{root}/stg_transactions", key, spread=("_file", "_row"))
+    fact = KeyedTable(spark, f"{root}/fct_transactions", key, spread=("card_id", "event_ts", "amount", "landed_at"))
+    feed = _bronze(spark, data_dir, "transactions")
+    cards = materialize(card_dim(spark, data_dir), "dim_cards_scd2")
+    codes = read_table(spark, data_dir, "merchant_codes").select("merchant", "mcc")
+    changed = lookup_join(curated(feed, key, REPORT_NOW), codes, "merchant").drop("currency")
+    for run, (source, now) in enumerate([(curated(landed_upto(feed, FIRST_STAGING_RUN), key, FIRST_STAGING_RUN), FIRST_STAGING_RUN),
+                                         (changed, REPORT_NOW)], start=1):
+        fresh = materialize(high_water_mark_filter(source, staging.latest()), "increments")
+        staging.advance(fresh, lambda old, new: new if old is None else upsert_sync_schema(old, new, key), "run", run)
+        fact.advance(build_fact(fresh, cards, None, now),
+                     lambda old, new: new if old is None else upsert_append_columns(old, new, key), "run", run)
+    return fact.latest()
+
+
 def customer_net_by_holder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approved, charged-back and net amount per card holder at event time."""
     fact = fact_table(spark, data_dir)

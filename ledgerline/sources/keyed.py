@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerline.sources.store import list_dirs, list_files, materialize, read_text, write_new_text, write_parquet
+from ledgerline.sources.store import list_dirs, list_files, read_text, remove_written, write_new_text, write_parquet
 
 BUCKETS = 32
 
@@ -35,8 +35,9 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, root: str, key: str, spread: Sequence[str] = (), buckets: int = BUCKETS):
         self.spark, self.root, self.key, self.spread, self.buckets = spark, root.rstrip("/"), key, tuple(spread), buckets
 
-    def _bucket(self) -> Column:
-        spread = [F.when(F.col(self.key).isNull(), F.col(c).cast("string")) for c in self.spread]
+    def _bucket(self, columns: Sequence[str]) -> Column:
+        # NULL leaves a hash as it is, so an increment that holds only keys may lack the spreading columns.
+        spread = [F.when(F.col(self.key).isNull(), F.col(c).cast("string")) for c in self.spread if c in columns]
         return F.pmod(F.xxhash64(F.col(self.key), *spread), F.lit(self.buckets)).cast("int")
 
     def state(self, version: int | None = None) -> dict:
@@ -85,8 +86,10 @@ class KeyedTable:
         self.buckets = state["buckets"]
         if batch is not None and state["batches"].get(source) == batch:
             return self._read(state)
-        increment = materialize(increment, "increments")
-        touched = [r[0] for r in increment.select(self._bucket()).distinct().collect()]
+        noted = f"{self.root}/increments/{uuid.uuid4().hex[:16]}"
+        write_parquet(increment, noted)
+        increment = self.spark.read.parquet(noted)
+        touched = [r[0] for r in increment.select(self._bucket(increment.columns)).distinct().collect()]
         new = change(self._read(state, touched), increment)
         if state["schema"] is not None and touched:
             types = dict(new.dtypes)
@@ -96,7 +99,7 @@ class KeyedTable:
         folder = f"data/{uuid.uuid4().hex[:16]}"
         folders = {b: f for b, f in state["folders"].items() if int(b) not in touched}
         if touched:
-            write_parquet(new.withColumn("_bucket", self._bucket()).hint("rebalance", "_bucket"), f"{self.root}/{folder}", ["_bucket"])
+            write_parquet(new.withColumn("_bucket", self._bucket(new.columns)).hint("rebalance", "_bucket"), f"{self.root}/{folder}", ["_bucket"])
             folders |= {name.split("=")[1]: f"{folder}/{name}" for name in list_dirs(self.spark, f"{self.root}/{folder}") if name.startswith("_bucket=")}
         number = state["version"] + 1
         schema = new.schema.jsonValue()
@@ -105,4 +108,17 @@ class KeyedTable:
         write_new_text(self.spark, f"{self.root}/versions/{number:012d}.json", json.dumps({
             "version": number, "buckets": self.buckets, "folders": folders, "schema": schema,
             "batches": state["batches"] | ({source: batch} if batch is not None else {})}))
+        remove_written(self.spark, noted)
         return self.latest()
+
+    def forget_older(self) -> list[str]:
+        """Remove all content that the newest version doesn't use; return the folders left, which other runs wrote."""
+        used, left = set(self.state()["folders"].values()), []
+        for run in list_dirs(self.spark, f"{self.root}/data"):
+            for name in list_dirs(self.spark, f"{self.root}/data/{run}"):
+                if f"data/{run}/{name}" not in used:
+                    try:
+                        remove_written(self.spark, f"{self.root}/data/{run}/{name}")
+                    except PermissionError:
+                        left.append(f"{self.root}/data/{run}/{name}")
+        return left

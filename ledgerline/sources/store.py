@@ -76,12 +76,26 @@ def _shuffle_files_removed(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
+#: Folders that this process wrote; nothing else is ever removed.
+_WRITTEN: set[str] = set()
+
+
+def remove_written(spark: SparkSession, path: str) -> None:
+    """Remove a folder of this run, or one inside of it. Any other is refused."""
+    if not any(path == own or path.startswith(f"{own}/") for own in _WRITTEN):
+        raise PermissionError(f"{path} was not written by this run")
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df``. Its shuffle files go right after: later steps read the written table, not the plan."""
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     with _shuffle_files_removed(df.sparkSession):
+        if not path_exists(df.sparkSession, path):
+            _WRITTEN.add(path)
         writer.parquet(path)
 
 
