@@ -76,3 +76,22 @@ def test_fact_with_closed_bounds_repeats_boundary_events(spark):
     assert rows_of(closed) == [(1, 10), (1, 10), (1, 20), (2, 10), (3, None)]
     half_open = build_fact(txns, cards, owners, now).select("transaction_id", "customer_id")
     assert rows_of(half_open) == [(1, 20), (2, 10), (3, None)]
+
+
+def test_sorted_join_equals_the_interval_join(spark):
+    import random
+
+    rng, day = random.Random(6), dt.timedelta(hours=7)
+    versions = []
+    for card in (1, 2, 3):
+        starts = sorted({dt.datetime(2024, 3, 1) + day * rng.randrange(400) for _ in range(300 if card == 1 else 4)})
+        ends = [*starts[1:], None]
+        versions += [(card, k, a, b) for k, (a, b) in enumerate(zip(starts, ends)) if rng.random() < .8]  # some gaps
+    versions += [(None, 7, dt.datetime(2024, 3, 1), None), (2, 8, None, None)]
+    events = [(k, rng.choice([1, 1, 1, 2, 3, 4, None]), rng.choice([None, *[dt.datetime(2024, 2, 20) + day * rng.randrange(450)] * 9])) for k in range(800)]
+    dim, txns = spark.createDataFrame(versions, DIM), spark.createDataFrame(events, FACTS)
+    by_interval = pit_join(txns, dim, "card_id", "event_ts", {"held_by": "owner"}, many_versions=10 ** 9)
+    by_sorting = pit_join(txns, dim, "card_id", "event_ts", {"held_by": "owner"}, many_versions=0)
+    assert by_sorting.columns == by_interval.columns
+    assert rows_of(by_sorting) == rows_of(by_interval)
+    assert "Join" not in by_sorting._jdf.queryExecution().optimizedPlan().toString()
