@@ -20,6 +20,8 @@ are reported each; an empty table gives an empty result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,13 +30,15 @@ from ledgerline.operators.skew import broadcast_if_small
 
 GENERALISE, REMOVE = 0.8, 0.95
 BROADCAST_PAIRS = 200_000
+#: Elements added up together, and lists into which the terms of a document are dealt for lookups.
+BLOCK, LISTS = 256, 256
 
 #: Patterns by kind, in order of report. A run of fitting characters is only tried from its start or from where
 #: the last match ended (\\G), and never given back (++), so that long runs take linear time.
 PATTERNS = {
     "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?:(?<![0-9])|\G)[0-9]++(?:\.[0-9]++){3}",
-    "card": r"[0-9](?:[\x20-]?[0-9])++",
+    "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?+[0-9]){11,}+",  # whole runs of digits, tried from their start only
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 #: A cheap test that a text may hold a match at all.
@@ -42,18 +46,37 @@ HINTS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
 REPLACEMENTS = {"email": "[email]", "ip": "[ip]", "card": "[card]", "phone": "[phone]", "term": "[term]", "removed": ""}
 
 
-def _spans(text: Column, pattern: Column | str) -> Column:
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, however often the body names it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _sums(steps: Column, start: Column) -> Column:
+    """``start`` plus the sum of all elements up to each one."""
+    return F.aggregate(steps, F.struct(start.alias("sum"), F.array().cast("array<int>").alias("sums")), lambda acc, v: F.struct(
+        (acc["sum"] + v).alias("sum"), F.array_append(acc["sums"], acc["sum"] + v).alias("sums")))["sums"]
+
+
+def _running_sums(steps: Column) -> Column:
+    """The sum of all elements up to each one, block by block, so that no long array is copied for every element."""
+    def by_block(blocks: Column) -> Column:
+        totals = _sums(F.transform(blocks, lambda b: F.aggregate(b, F.lit(0), lambda a, v: a + v)), F.lit(0))
+        return F.flatten(F.zip_with(blocks, F.slice(F.array_prepend(totals, F.lit(0)), F.lit(1), F.size(blocks)), _sums))
+
+    numbers = F.sequence(F.lit(0), F.floor((F.size(steps) - 1) / BLOCK).cast("int"))
+    return F.when(F.size(steps) <= BLOCK, _sums(steps, F.lit(0))).otherwise(
+        _let(F.transform(numbers, lambda b: F.slice(steps, b * BLOCK + 1, F.lit(BLOCK))), by_block))
+
+
+def _spans(text: Column, pattern: str) -> Column:
     """(start, end, value) of every match, in characters: the gaps between matches tell where each one stands."""
-    pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
-    found = F.regexp_extract_all(text, pattern, F.lit(0))
-    both = F.zip_with(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)), found,
-                      lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")))
+    def placed(found: Column) -> Column:
+        steps = F.zip_with(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)), found, lambda gap, value: F.length(gap) + F.length(value))
+        return F.zip_with(found, _let(steps, _running_sums), lambda value, end: F.struct(
+            (end - F.length(value)).alias("start"), end.alias("end"), value.alias("value")))
+
     none = F.array().cast("array<struct<start:int,end:int,value:string>>")
-    walked = F.aggregate(both, F.struct(F.lit(0).alias("at"), none.alias("spans")), lambda acc, m: F.struct(
-            (acc["at"] + m["gap"] + F.length(m["value"])).alias("at"),
-            F.array_append(acc["spans"], F.struct((acc["at"] + m["gap"]).alias("start"),
-                                                  (acc["at"] + m["gap"] + F.length(m["value"])).alias("end"), m["value"].alias("value"))).alias("spans")))
-    return walked["spans"]
+    return _let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: F.when(F.size(found) > 0, placed(found)).otherwise(none))
 
 
 def _digits(value: Column) -> Column:
@@ -96,6 +119,10 @@ def _words(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{3,}+"), F.lit(0)))
 
 
+def _list_of(term: Column) -> Column:
+    return F.pmod(F.hash(term), F.lit(LISTS))
+
+
 def _terms(text: Column) -> Column:
     """The words outside identifiers, of which only e-mail addresses hold letters."""
     return _words(F.when(F.contains(text, F.lit(HINTS["email"])), F.regexp_replace(text, PATTERNS["email"], " ")).otherwise(text))
@@ -108,9 +135,10 @@ def revealing_terms(scratch: Scratch, docs: DataFrame, found: DataFrame) -> Data
     def reveals(share: float, with_both: Column, with_entity: Column) -> Column:
         return F.log2(with_both * total / with_entity / F.col("with_term")) >= share * F.log2(total / with_entity)
 
-    held = found.select("_row", F.explode(F.array_distinct(F.transform("spans", lambda s: F.lower(s["value"])))).alias("entity"))
-    entities = held.groupBy("entity").agg(F.count("*").alias("with_entity")).where(F.col("with_entity") < total)
-    own = held.join(broadcast_if_small(entities, BROADCAST_PAIRS), "entity").groupBy("_row").agg(F.collect_list(F.struct("entity", "with_entity")).alias("own"))
+    held = found.select("_row", F.explode(F.array_distinct(F.transform("spans", lambda s: F.lower(s["value"])))).alias("value"))
+    # Identifiers that stand in the same documents are one entity, so a page with thousands of addresses has few.
+    entities = held.groupBy("value").agg(F.count("*").alias("with_entity"), F.bit_xor(F.xxhash64("_row")).alias("entity")).where(F.col("with_entity") < total)
+    own = held.join(broadcast_if_small(entities, BROADCAST_PAIRS), "value").groupBy("_row").agg(F.collect_set(F.struct("entity", "with_entity")).alias("own"))
     # A term reveals most when it stands in every document of the entity; one too common even then is not paired.
     most = F.lit(entities.agg(F.max("with_entity")).first()[0]).cast("long")
     rare = (docs.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
@@ -138,11 +166,12 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     found = rows.where("size(spans) > 0")
     own = revealing_terms(scratch, texts, found)
     # E-mail addresses are matched as well, so that no term is found inside one.
-    either = F.concat(F.lit(PATTERNS["email"] + r"|(?<!\p{L})(?iu:"), F.array_join(F.array_distinct(F.transform("_terms", lambda t: t["term"])), "|"), F.lit(r")(?!\p{L})"))
-    removed = F.transform(F.filter("_terms", lambda t: t["kind"] == "removed"), lambda t: t["term"])
-    added = F.transform(F.filter(_spans(F.col("text"), either), lambda s: ~F.contains(s["value"], F.lit("@"))), lambda s: F.struct(
-        s["start"].alias("start"), F.lit(len(PATTERNS)).alias("rank"), s["end"].alias("end"),
-        F.when(F.array_contains(removed, F.lower(s["value"])), "removed").otherwise("term").alias("kind"), s["value"].alias("value")))
+    words = _spans(F.col("text"), PATTERNS["email"] + r"|\p{L}{3,}+")
+    lists = F.transform(F.sequence(F.lit(0), F.lit(LISTS - 1)), lambda k: F.filter("_terms", lambda t: _list_of(t["term"]) == k))
+    treated = _let(lists, lambda lists: F.transform(words, lambda s: F.struct(s.alias("at"), _let(F.lower(s["value"]), lambda word: F.get(F.filter(
+        F.get(lists, _list_of(word)), lambda t: t["term"] == word), F.lit(0))["kind"]).alias("kind"))))
+    added = F.transform(F.filter(treated, lambda s: s["kind"].isNotNull()), lambda s: F.struct(
+        s["at"]["start"].alias("start"), F.lit(len(PATTERNS)).alias("rank"), s["at"]["end"].alias("end"), s["kind"].alias("kind"), s["at"]["value"].alias("value")))
     return rows.join(own, "_row", "left").select("doc_id", "text", F.when(
         F.col("_terms").isNull(), F.col("spans")).otherwise(F.sort_array(F.concat("spans", added))).alias("spans"))
 
