@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -56,13 +56,29 @@ _SPACE = re.compile(r"\s+")
 
 
 class _Node:
-    """An open or closed element: its tag, path from the root, whether it is left out, its score, and its words that mark other text."""
+    """An open or closed element: its tag, place in the page, whether it is left out, its score, and its words that mark other text.
 
-    __slots__ = ("tag", "parent", "path", "out", "score", "marks")
+    ``key`` stands for the path from the root, so that deep pages don't hold a long path for every element.
+    """
+
+    __slots__ = ("tag", "parent", "label", "key", "number", "block", "out", "score", "marks", "marked")
+
+    def __init__(self, tag: str, parent: _Node | None, label: str, out: bool, score: float, marks: frozenset[str] = frozenset(), number: int = 0):
+        self.tag, self.parent, self.label, self.out, self.score, self.marks, self.number = tag, parent, label, out, score, marks, number
+        self.key = hash((parent.key, label)) if parent else 0
+        self.block = self if parent is None or tag in BLOCK_TAGS else parent.block
+        self.marked = bool(marks) or (parent is not None and parent.marked)
 
-    def __init__(self, tag: str, parent: _Node | None, label: str, out: bool, score: float, marks: frozenset[str] = frozenset()):
-        self.tag, self.parent, self.out, self.score, self.marks = tag, parent, out, score, marks
-        self.path = f"{parent.path}>{label}" if parent else label
+    def path(self) -> str:
+        """The labels from the root, which hold no spaces, with a space between."""
+        return " ".join(reversed([node.label for node in _up(self) if node.parent]))
+
+
+def _key_of(path: str) -> int:
+    key = 0
+    for label in path.split(" ") if path else ():
+        key = hash((key, label))
+    return key
 
 
 def _up(node: _Node | None) -> Iterator[_Node]:
@@ -71,35 +87,62 @@ def _up(node: _Node | None) -> Iterator[_Node]:
         node = node.parent
 
 
+def _all_up(nodes: Iterable[_Node]) -> list[_Node]:
+    """The nodes and all that they stand in, each once, outer ones first."""
+    seen = set()
+    for node in nodes:
+        while node is not None and node not in seen:
+            seen.add(node)
+            node = node.parent
+    return sorted(seen, key=lambda node: node.number)
+
+
+def _inside(nodes: list[_Node], chosen: Callable[[_Node], bool]) -> set[_Node]:
+    """Those of the nodes (outer ones first) that are chosen or stand in one that is."""
+    found: set[_Node] = set()
+    for node in nodes:
+        if node.parent in found or chosen(node):
+            found.add(node)
+    return found
+
+
 def _without_marked(blocks: list[tuple[_Node, str]]) -> list[tuple[_Node, str]]:
     """The blocks outside elements whose words mark them as something other than the article."""
-    if not any(node.marks for owner, _ in blocks for node in _up(owner)):
+    if not any(owner.marked for owner, _ in blocks):
         return blocks
-    running, articles, total = {}, {}, 0
+    nodes = _all_up(owner for owner, _ in blocks)
+    running, length = dict.fromkeys(nodes, 0), dict.fromkeys(nodes, 0)
     listed = LISTED_TAGS if any(owner.tag not in LISTED_TAGS for owner, _ in blocks) else ()
     for owner, text in blocks:
-        size = 0 if owner.tag in listed else len(text)
-        total += size
-        for node in _up(owner):
-            running[node] = running.get(node, 0) + size
-            if node.tag in ("article", "main") and not node.marks:
-                articles[node] = articles.get(node, 0) + len(text)
-    around = set(_up(max(articles, key=articles.get))) if articles else set()
+        running[owner] += 0 if owner.tag in listed else len(text)
+        length[owner] += len(text)
+    for node in reversed(nodes):
+        if node.parent:
+            running[node.parent] += running[node]
+            length[node.parent] += length[node]
+    total = running[nodes[0]]
+    # Of articles with equally long text the earlier one counts, and of nested ones the inner one.
+    first = {owner: k for k, (owner, _) in reversed(list(enumerate(blocks)))}
+    for node in reversed(nodes):
+        if node.parent:
+            first[node.parent] = min(first.get(node.parent, len(blocks)), first[node])
+    articles = [node for node in nodes if node.tag in ("article", "main") and not node.marks]
+    around = set(_up(max(articles, key=lambda node: (length[node], -first[node], node.number)))) if articles else set()
 
     def dropped(node: _Node) -> bool:
         if not node.marks or node.tag in HEADINGS or node.tag in ("html", "body", "article", "main") or node in around:
             return False
         return running[node] < total if node.marks & LONG_WORDS else 2 * running[node] <= total
 
-    drop = {node for node in running if dropped(node)}
-    return [(owner, text) for owner, text in blocks if drop.isdisjoint(_up(owner))]
+    drop = _inside(nodes, dropped)
+    return [(owner, text) for owner, text in blocks if owner not in drop]
 
 
 def read_page(page: str) -> list[tuple[_Node, str]]:
     """The text blocks of a page in order, each with its innermost block element; dropped parts are gone."""
     root = _Node("", None, "", False, 0.0)
     node, blocks, text = root, [], []
-    owner, at, size = root, 0, len(page)
+    owner, at, size, count = root, 0, len(page), 0
 
     def flush() -> None:
         if text:
@@ -154,13 +197,12 @@ def read_page(page: str) -> list[tuple[_Node, str]]:
             out = node.out or tag in DROPPED_TAGS or bool(marks and tag not in BLOCK_TAGS and "-" not in tag)
             classes = sorted(re.sub(r"\d+", "#", c) for k, value in values if k == "class" for c in value.split())
             bonus = 2.0 if tag in ("article", "main") or not ARTICLE_WORDS.isdisjoint(words) else 1.0
-            node = _Node(tag, node, ".".join((tag, *classes)), out, bonus, marks)
+            count += 1
+            node = _Node(tag, node, ".".join((tag, *classes)), out, bonus, marks, count)
             if tag in ("script", "style", "textarea", "title"):
                 end = re.compile(f"</{tag}", re.I).search(page, at)
                 at = end.start() if end else size
-        owner = node
-        while owner.parent and owner.tag not in BLOCK_TAGS:
-            owner = owner.parent
+        owner = node.block
     flush()
     return _without_marked(blocks)
 
@@ -173,8 +215,7 @@ def _best(blocks: list[tuple[_Node, str]]) -> _Node | None:
     sums: dict[int, list] = {}
     for owner, text in blocks:
         holder = owner.parent if owner.tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "pre", "blockquote") and owner.parent else owner
-        while holder.parent and holder.tag not in BLOCK_TAGS:
-            holder = holder.parent
+        holder = holder.block
         for share in (1.0, 0.5):
             if holder is None:
                 break
@@ -187,27 +228,25 @@ def _best(blocks: list[tuple[_Node, str]]) -> _Node | None:
     return next((node for tag in ("article", "main") for node in reversed(around) if node.tag == tag), best)
 
 
-def _within(node: _Node | None, path: str) -> bool:
-    while node is not None:
-        if node.path == path:
-            return True
-        node = node.parent
-    return False
+def _texts_within(blocks: list[tuple[_Node, str]], key: int) -> list[str]:
+    """The blocks inside elements on one path."""
+    inside = _inside(_all_up(owner for owner, _ in blocks), lambda node: node.key == key)
+    return [text for owner, text in blocks if owner in inside]
 
 
 def main_text(page: str | None, path: str | None) -> str:
     """The page's text from the containers on ``path``, or from its own best container."""
     blocks = read_page(page or "")
-    chosen = [text for owner, text in blocks if _within(owner, path)] if path else []
+    chosen = _texts_within(blocks, _key_of(path)) if path else []
     if not chosen and (best := _best(blocks)):
-        chosen = [text for owner, text in blocks if _within(owner, best.path)]
+        chosen = _texts_within(blocks, best.key)
     return "\n".join(chosen)
 
 
 def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         best = [_best(read_page(page.as_py() or "")) for page in batch.column("html")]
-        yield pa.RecordBatch.from_arrays([batch.column("_host"), pa.array([b and b.path for b in best], pa.string())], names=["_host", "_path"])
+        yield pa.RecordBatch.from_arrays([batch.column("_host"), pa.array([b and b.path() for b in best], pa.string())], names=["_host", "_path"])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -186,3 +186,14 @@ def test_token_ids_equal_the_tokenizer_on_whole_texts():
         lot = texts[a:a + 300]
         for text, ids in zip(lot, encoder.encode(pa.array(lot))):
             assert ids.tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
+def test_deep_nesting_takes_little_memory():
+    import tracemalloc
+
+    tracemalloc.start()
+    page = "<div class='a'>x" * 30000 + "<div class='comments'>" * 30000 + "y"
+    assert pages.main_text(page, None) == "\n".join("x" * 30000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 << 20
