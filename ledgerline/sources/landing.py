@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from ledgerline.functions.timeexpr import ts_literal
 from ledgerline.operators.skew import broadcast_if_small
 from ledgerline.operators.cdc import OP_DELETE, OP_INSERT, OP_UPDATE, lsn_window, net_changes
-from ledgerline.sources.store import VersionedTable, path_exists
+from ledgerline.sources.store import VersionedTable, list_dirs, path_exists
 
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()), T.StructField("run_dt", T.StringType()),
@@ -75,9 +75,10 @@ def extract_land(spark: SparkSession, sources: Mapping[str, ChangeSource], root:
                               for op in (OP_DELETE, OP_INSERT, OP_UPDATE)]).first()
             counts = {"rows": tally["rows"], **{op: tally[str(op)] for op in (OP_DELETE, OP_INSERT, OP_UPDATE)}}
             if counts["rows"]:
-                folder = f"{root}/{table}/dt={run_dt}/window={bounds['lo']}_{bounds['hi']}"
-                if not path_exists(spark, f"{folder}/_SUCCESS"):
-                    net.write.mode("append").parquet(folder)
+                # A retry finds its window landed, also when the first attempt ran on another date.
+                name = f"window={bounds['lo']}_{bounds['hi']}"
+                if not any(path_exists(spark, f"{root}/{table}/{date}/{name}/_SUCCESS") for date in list_dirs(spark, f"{root}/{table}")):
+                    net.write.mode("append").parquet(f"{root}/{table}/dt={run_dt}/{name}")
         manifest.append((table, run_dt, counts["rows"], counts[OP_DELETE], counts[OP_INSERT],
                          counts[OP_UPDATE], bounds["lo"], bounds["hi"]))
     rows = spark.createDataFrame(manifest, MANIFEST_SCHEMA)

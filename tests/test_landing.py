@@ -76,3 +76,14 @@ def test_retried_landing_and_later_loads_add_only_what_is_new(spark, data_root):
     bronze = load()
     assert second.rows_landed > 0 and bronze.count() == first.rows_landed + second.rows_landed
     assert files < set(bronze.inputFiles())   # earlier parts stay as they were
+
+
+def test_a_window_retried_on_another_date_lands_once(spark, data_root):
+    log = read_table(spark, os.path.join(data_root, "odd"), "txn_log")
+    root = new_run_folder(spark, "landing-date")
+    sources = {"transactions": ChangeSource(log, "transaction_id", PAYLOAD)}
+    window = {"transactions": (log.agg(F.min("start_lsn")).first()[0], None)}
+    extract_land(spark, sources, root, NOW, window)
+    once = spark.read.parquet(f"{root}/transactions").count()
+    extract_land(spark, sources, root, NOW + dt.timedelta(days=1), window)
+    assert 0 < once == spark.read.parquet(f"{root}/transactions").count()
