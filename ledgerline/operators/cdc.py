@@ -9,9 +9,9 @@ combining, so a long history of one key never sits in a single task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import status_is
@@ -215,3 +215,47 @@ def lower_median_distinct(df: DataFrame, col: str):
     if count == 0:
         return None
     return nth_smallest_distinct(df, col, (count - 1) // 2)
+
+
+def attribute_changes(log: DataFrame, key: str, columns: Sequence[str],
+                      shown: Mapping[str, Callable[[Column], Column]] | None = None) -> DataFrame:
+    """Every value that a change altered: row_id, start_lsn, seqval, changed_at, action, column_name, old_value, new_value.
+
+    Whether a column was altered is seen from its values before and after, not from the
+    log's mask. Values are given as text. ``shown`` maps a column to how its values are
+    served; they are compared before that.
+    """
+    shown = shown or {}
+    after, image = F.col("operation").isin(OP_INSERT, OP_UPDATE), F.struct(*columns)
+    changes = log.groupBy(F.col(key).alias("row_id"), *ORDER).agg(
+        F.max("operation").alias("_op"), F.max("commit_ts").alias("changed_at"),
+        F.max(F.when(~after, image)).alias("_old"), F.max(F.when(after, image)).alias("_new"))
+
+    def altered(c: str) -> Column:
+        old, new = (F.col(f"{side}.{c}") for side in ("_old", "_new"))
+        values = [shown.get(c, lambda v: v)(v.cast("string")).alias(name) for v, name in ((old, "old_value"), (new, "new_value"))]
+        return F.when(~old.eqNullSafe(new), F.struct(F.lit(c).alias("column_name"), *values))
+
+    action = F.when(F.col("_op") == OP_INSERT, "insert").when(F.col("_op") == OP_DELETE, "delete").otherwise("update")
+    return changes.select("row_id", *ORDER, "changed_at", action.alias("action"), F.explode(F.array(*map(altered, columns))).alias("_c")) \
+        .where("_c IS NOT NULL").select("row_id", *ORDER, "changed_at", "action", "_c.*")
+
+
+def lost_changes(log: DataFrame, key: str, payload: Sequence[str]) -> DataFrame:
+    """Changes that don't follow from the one before, so that one in between is missing from the log.
+
+    Gives row_id, start_lsn, seqval, what was ``lost`` (insert, update or delete) and
+    ``previous_lsn``, the key's last known change. Capture must have begun on an empty table.
+
+    In log order, an update's before-image stands right after the row that the key's
+    previous change left, so comparing neighbours in one sorted pass is enough.
+    """
+    order = Window.partitionBy(key).orderBy(*ORDER, "operation")
+    row = F.struct(*payload)
+    seen = log.select(F.col(key).alias("row_id"), *ORDER, "operation", row.alias("_row"),
+                      F.lag(F.struct("start_lsn", "operation", row.alias("row"))).over(order).alias("_last"))
+    absent = F.col("_last").isNull() | (F.col("_last.operation") == OP_DELETE)
+    lost = (F.when(F.col("operation") == OP_INSERT, F.when(~absent, "delete"))
+            .when(absent, "insert").when(~F.col("_row").eqNullSafe(F.col("_last.row")), "update"))
+    return seen.where(F.col("operation") != OP_UPDATE).select(
+        "row_id", *ORDER, lost.alias("lost"), F.col("_last.start_lsn").alias("previous_lsn")).where("lost IS NOT NULL")

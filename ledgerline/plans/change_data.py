@@ -7,6 +7,9 @@ its log up to an LSN.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ from ledgerline import schemas
 from ledgerline.operators import cdc
 from ledgerline.operators.skew import broadcast_if_small
 from ledgerline.operators.source_dml import assign_identity, insert_with_defaults, update_where
-from ledgerline.functions.text import status_is
+from ledgerline.functions.text import mask_card_number, status_is
 from ledgerline.functions.timeexpr import ts_literal
 from ledgerline.plans import warehouse as W
 from ledgerline.session import new_run_folder
@@ -163,3 +166,20 @@ def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def chargeback_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chargeback losses by purchase month and days since purchase."""
     return cdc.first_event_losses(read_table(spark, data_dir, "txn_log"), "CHARGEBACK")
+
+
+def change_audit_trail(spark: SparkSession, data_dir: str, role: str = "ANALYST") -> DataFrame:
+    """Every attribute of customers and cards that a source change altered, as ``role`` may see it."""
+    trails = []
+    for table in ("customers", "cards"):
+        log, key, payload = _log(spark, data_dir, table)
+        columns = [c for c in payload if c not in ("created_at", "updated_at")]
+        found = cdc.attribute_changes(log, key, columns, {"card_number": lambda v: mask_card_number(v, role)})
+        trails.append(found.select(F.lit(table).alias("table_name"), "*"))
+    return trails[0].unionByName(trails[1])
+
+
+def lost_changes(logs: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows of the source tables that a gap in their change logs (by table name) left wrong."""
+    return reduce(DataFrame.unionByName, [
+        cdc.lost_changes(log, *LOGS[table][1:]).select(F.lit(table).alias("table_name"), "*") for table, log in logs.items()])

@@ -47,6 +47,9 @@ READS_JOBS = {
     "erase_customers": (CUSTOMERS,),
     "card_bursts": ("curated_transactions",),
     "merchant_matches": ("curated_transactions",),
+    "transaction_features": ("curated_transactions",),
+    "customer_rfm": (FACT,),
+    "linked_customers": (CARDS, CUSTOMERS),
     "star_report": ("bi_fct_transactions", "bi_dim_customers", "bi_dim_cards"),
 }
 

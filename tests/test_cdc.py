@@ -1,5 +1,9 @@
 """Change-log operators: net changes, replayed states, diffs and change feeds."""
 
+import datetime as dt
+
+from pyspark.sql import functions as F
+
 from ledgerline.operators import cdc
 from tests.rows import rows_of, ts
 
@@ -95,3 +99,30 @@ def test_nth_smallest_distinct_matches_sorting(spark):
         for n in (0, 1, len(ordered) // 2, len(ordered) - 1):
             assert cdc.nth_smallest_distinct(df, "x", n, step=2) == ordered[n]
         assert cdc.nth_smallest_distinct(df, "x", len(ordered)) is None
+
+
+def _change(lsn, operation, key, *values):
+    return (f"{lsn:020x}", f"{0:020x}", operation, "ff", dt.datetime(2024, 3, 1) + dt.timedelta(hours=lsn), key, *values)
+
+
+CHANGE_SCHEMA = "start_lsn string, seqval string, operation int, update_mask string, commit_ts timestamp_ntz, id long, a string, b long"
+
+
+def test_audit_trail_lists_altered_columns_only(spark):
+    log = [_change(1, 2, 7, "x", None), _change(2, 3, 7, "x", None), _change(2, 4, 7, "X", None), _change(3, 3, 7, "X", None),
+           _change(3, 4, 7, "X", None), _change(4, 1, 7, "X", 5)]
+    found = cdc.attribute_changes(spark.createDataFrame(log, CHANGE_SCHEMA), "id", ["a", "b"], {"b": lambda v: F.concat(F.lit("#"), v)})
+    assert sorted(tuple(r)[1:2] + tuple(r)[4:] for r in found.collect()) == [
+        (f"{1:020x}", "insert", "a", None, "x"), (f"{2:020x}", "update", "a", "x", "X"),
+        (f"{4:020x}", "delete", "a", "X", None), (f"{4:020x}", "delete", "b", "#5", None)]
+
+
+def test_lost_changes_are_named_by_what_follows(spark):
+    log = [_change(1, 2, 1, "x", None), _change(3, 2, 1, "y", None),                                # its delete is lost
+           _change(4, 3, 2, "x", 1), _change(4, 4, 2, "x", 2),                                      # its insert is lost
+           _change(5, 2, 3, "x", None), _change(7, 3, 3, "x", 1), _change(7, 4, 3, "x", 2),         # an update is lost
+           _change(9, 1, 3, "x", 2), _change(10, 1, 3, "x", 2),                                     # inserted again unseen
+           _change(11, 2, 4, None, 1), _change(12, 3, 4, None, 1), _change(12, 4, 4, "x", 1), _change(13, 1, 4, "x", 1), _change(14, 2, 4, "z", 1)]
+    found = cdc.lost_changes(spark.createDataFrame(log, CHANGE_SCHEMA), "id", ["a", "b"])
+    assert sorted((r.row_id, int(r.start_lsn, 16), r.lost, r.previous_lsn and int(r.previous_lsn, 16)) for r in found.collect()) == [
+        (1, 3, "delete", 1), (2, 4, "insert", None), (3, 7, "update", 5), (3, 10, "insert", 9)]
