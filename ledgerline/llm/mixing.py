@@ -16,7 +16,8 @@ integers, which keeps them exact however long the line is.
 
 Odd input: a null text has size 0; a null source is a source of its own and
 comes last; documents without words cost nothing and take part like others;
-rows that repeat are separate documents; an empty table gives an empty result.
+rows that repeat are separate documents; an empty table gives an empty result;
+other columns may have any name.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.llm.columns import set_apart
 from ledgerline.sources.store import materialize
 
 WEIGHTS = (5, 2, 1)
@@ -99,5 +101,5 @@ def systematic_copies(docs: DataFrame, seed: int = SEED) -> DataFrame:
 
 def mix(docs: DataFrame, seed: int = SEED) -> DataFrame:
     """The mixed documents with their own columns; a document taken twice appears twice."""
-    return (systematic_copies(docs, seed).where("_copies > 0")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*[F.col(f"`{c}`") for c in docs.columns]))
+    rows, own = set_apart(docs, ("source", "doc_id", "text"))
+    return systematic_copies(rows, seed).where("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*own)

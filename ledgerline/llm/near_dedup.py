@@ -42,6 +42,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.llm.columns import set_apart
 from ledgerline.llm.scratch import Scratch
 from ledgerline.llm.words import batch_words, small_batches, window_hashes
 from ledgerline.operators.skew import broadcast_if_small
@@ -278,6 +279,6 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
 def drop_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """The documents with the smallest id of each group, with all their columns."""
     gone = near_duplicate_groups(docs, words, percent).where(
-        "doc_id <> component_id OR doc_id IS NULL AND component_id IS NOT NULL").select("row_key")
-    return (docs.withColumn("_row_key", F.xxhash64("doc_id", "text"))
-            .join(broadcast_if_small(gone.distinct(), BROADCAST_KEYS), F.col("_row_key") == F.col("row_key"), "left_anti").drop("_row_key"))
+        "doc_id <> component_id OR doc_id IS NULL AND component_id IS NOT NULL").select("row_key").distinct()
+    rows, own = set_apart(docs, ("doc_id", "text"))
+    return rows.withColumn("row_key", F.xxhash64("doc_id", "text")).join(broadcast_if_small(gone, BROADCAST_KEYS), "row_key", "left_anti").select(*own)

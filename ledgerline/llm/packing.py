@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.columns import set_apart
 from ledgerline.llm.tokens import word_encoder
 from ledgerline.sources.store import materialize
 
@@ -111,7 +112,8 @@ def best_fit(lengths: np.ndarray, capacities: Capacities) -> tuple[np.ndarray, n
 
 
 def pack(pieces: DataFrame, capacities: Capacities = Capacities()) -> DataFrame:
-    """``pieces`` (any columns, with ``length``) plus the sequence_id and offset where each one goes."""
+    """``pieces`` (any columns, with ``length``) plus the sequence_id and offset where each one goes, in place of earlier ones."""
+    pieces, own = set_apart(pieces.drop("sequence_id", "offset"), ("length",))
     rows = materialize(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
     groups = max(1, -(-rows.count() // GROUP_PIECES))
 
@@ -123,4 +125,4 @@ def pack(pieces: DataFrame, capacities: Capacities = Capacities()) -> DataFrame:
 
     schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
     return (rows.withColumn("_group", F.pmod(F.xxhash64("_row"), F.lit(groups)))
-            .groupBy("_group").applyInPandas(place, schema))
+            .groupBy("_group").applyInPandas(place, schema).select(*own, "sequence_id", "offset"))
