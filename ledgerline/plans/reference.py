@@ -49,6 +49,7 @@ READS_JOBS = {
     "merchant_matches": ("curated_transactions",),
     "transaction_features": ("curated_transactions",),
     "customer_rfm": (FACT,),
+    "withdraw_landing": (FACT,),
     "linked_customers": (CARDS, CUSTOMERS),
     "star_report": ("bi_fct_transactions", "bi_dim_customers", "bi_dim_cards"),
 }
