@@ -16,7 +16,7 @@ from ledgerline.operators import scd2
 from ledgerline.operators.skew import semi_join
 from ledgerline.plans import warehouse as W
 from ledgerline.session import new_run_folder
-from ledgerline.sources.keyed import KeyedTable
+from ledgerline.sources.keyed import KeyedTable, Rows, beside, replace_keys
 from ledgerline.sources.store import materialize
 from ledgerline.sources.tables import read_table
 
@@ -42,44 +42,57 @@ def _holding(rows: DataFrame, changed: DataFrame, key: str, anti: bool = False)
 
 def _rework_entity(layers: Mapping[str, KeyedTable], entity: str, changed: DataFrame, landed: bool) -> None:
     _, key, attrs = W.ENTITIES[entity]
+    bronze, curated, staging = (layers[f"{layer}_{entity}"] for layer in ("bronze", "curated", "staging"))
+    first = bronze.latest() is None
+
+    own = bronze.advance(changed, lambda old, rows: rows if old is None else replace_keys(
+        old, rows, PLACE, rows if landed else None), stored=True)
+    if not first:
+        own = materialize(_holding(own, changed, key), f"reworked_{entity}")
+    latest = W.curated(own, key)
+    if not first:
+        latest = materialize(latest, f"reworked_{entity}")
+
+    def relaid(old: DataFrame, _: DataFrame) -> Rows:
+        return beside(_holding(old, changed, key, anti=True), latest, changed)
+
+    places = changed.select(key, *PLACE)
+    curated.advance(places, lambda old, _: latest if old is None else relaid(old, _), stored=True)
+    staging.advance(places, lambda old, _: (curated.latest(), None) if old is None else relaid(old, _), stored=True)
+    if entity in HISTORIES:
+        snapshot, dimension = (layers[f"{layer}_{entity}"] for layer in ("snapshot", "dimension"))
+        history = scd2.history_from_feed(own, key, attrs)
+        if not first:
+            history = materialize(history, f"reworked_{entity}")
+        keys = changed.where(F.col(key).isNotNull()).select(key)
+        snapshot.advance(keys, lambda old, _: history if old is None else replace_keys(old, keys, key, history), stored=True)
+        dimension.advance(keys, lambda old, _: (scd2.dimension(snapshot.latest(), key, attrs), None) if old is None else replace_keys(
+            old, keys, key, scd2.dimension(history, key, attrs)), stored=True)
 
-    def bronze(old: DataFrame | None, rows: DataFrame) -> DataFrame:
-        left = None if old is None else semi_join(old, rows, PLACE, anti=True)
-        return rows if left is None else left.unionByName(rows) if landed else left
 
-    own = materialize(_holding(layers[f"bronze_{entity}"].advance(changed, bronze), changed, key), f"reworked_{entity}")
-    latest = materialize(W.curated(own, key), f"reworked_{entity}")
-    for layer in ("curated", "staging"):
-        layers[f"{layer}_{entity}"].advance(changed.select(key, *PLACE), lambda old, _: latest if old is None else _holding(
-            old, changed, key, anti=True).unionByName(latest))
-    if entity in HISTORIES:
-        history = materialize(scd2.history_from_feed(own, key, attrs), f"reworked_{entity}")
-        for layer, versions in (("snapshot", history), ("dimension", scd2.dimension(history, key, attrs))):
-            layers[f"{layer}_{entity}"].advance(changed.where(F.col(key).isNotNull()).select(key).distinct(), lambda old, keys, versions=versions: versions
-                                                if old is None else semi_join(old, keys, key, anti=True).unionByName(versions))
+def _credited_anew(rows: DataFrame, changed: Mapping[str, DataFrame], anti: bool = False) -> DataFrame:
+    """Transactions of the changed rows or cards (with ``anti``, all others); the few without id are all credited anew."""
+    known = rows.where(F.col(FACT_KEY).isNotNull())
+    others = semi_join(known, changed["transactions"], FACT_KEY, anti=True)
+    if anti:
+        return semi_join(others, changed["cards"], "card_id", anti=True)
+    return semi_join(known, changed["transactions"], FACT_KEY).unionByName(semi_join(others, changed["cards"], "card_id")) \
+        .unionByName(rows.where(F.col(FACT_KEY).isNull()))
 
 
-def rework(layers: Mapping[str, KeyedTable], changed: Mapping[str, DataFrame], landed: bool) -> DataFrame:
-    """Add bronze rows (by entity) to all layers if they have ``landed``, else take them away; return the fact's keys worked out anew.
+def rework(layers: Mapping[str, KeyedTable], changed: Mapping[str, DataFrame], landed: bool) -> None:
+    """Add stored bronze rows (by entity) to all layers if they have ``landed``, else take them away.
 
     Doing the same again changes nothing. A run that stops midway is completed by running it again.
     """
     for entity, rows in changed.items():
         _rework_entity(layers, entity, rows, landed)
     staging, fact = layers["staging_transactions"].latest(), layers["fact"].latest()
-
-    def affected(rows: DataFrame) -> DataFrame:
-        """Transactions of the changed rows or cards; the few without id are all credited anew."""
-        return semi_join(rows, changed["transactions"], FACT_KEY).unionByName(semi_join(rows, changed["cards"], "card_id")) \
-            .unionByName(rows.where(F.col(FACT_KEY).isNull())).select(FACT_KEY, *FACT_SPREAD)
-
-    keys = affected(staging) if fact is None else affected(staging).unionByName(affected(fact))
-    keys = materialize(keys.distinct(), "reworked_fact")
-    again = semi_join(staging, keys, FACT_KEY).unionByName(staging.where(F.col(FACT_KEY).isNull()))
-    credited = materialize(W.build_fact(again, layers["dimension_cards"].latest(), None, W.REPORT_NOW), "reworked_fact")
-    layers["fact"].advance(keys, lambda old, _: credited if old is None else semi_join(
-        old.where(F.col(FACT_KEY).isNotNull()), keys, FACT_KEY, anti=True).unionByName(credited))
-    return keys
+    again = staging if fact is None else _credited_anew(staging, changed)
+    keys = again if fact is None else again.select(FACT_KEY, *FACT_SPREAD).unionByName(_credited_anew(fact, changed).select(FACT_KEY, *FACT_SPREAD))
+    credited = W.build_fact(again, layers["dimension_cards"].latest(), None, W.REPORT_NOW)
+    layers["fact"].advance(keys, lambda old, _: credited if old is None else beside(
+        _credited_anew(old, changed, anti=True), credited, changed["transactions"], changed["cards"]), stored=True)
 
 
 def landed_on(layers: Mapping[str, KeyedTable], run_date: str) -> dict[str, DataFrame]:
@@ -91,8 +104,9 @@ def landed_on(layers: Mapping[str, KeyedTable], run_date: str) -> dict[str, Data
 def withdraw(layers: Mapping[str, KeyedTable], run_date: str) -> DataFrame:
     """Withdraw a run date's files from all layers; return each transaction whose fact row went or changed."""
     before = layers["fact"].latest()
-    keys = rework(layers, landed_on(layers, run_date), landed=False)
-    old, new = (semi_join(rows, keys, FACT_KEY).alias(side) for side, rows in (("old", before), ("new", layers["fact"].latest())))
+    changed = landed_on(layers, run_date)
+    rework(layers, changed, landed=False)
+    old, new = (_credited_anew(rows, changed).where(F.col(FACT_KEY).isNotNull()).alias(side) for side, rows in (("old", before), ("new", layers["fact"].latest())))
     compared = [c for c in W.FACT_COLUMNS if c not in (FACT_KEY, "processed_at")]
     same = F.col(f"new.{FACT_KEY}").isNotNull()
     for c in compared:

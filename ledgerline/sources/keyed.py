@@ -6,6 +6,10 @@ putting the next version file in place; all other buckets keep their files. The
 version file also tells which batch of which source came last, so a batch that
 is retried changes nothing, whatever other sources have written since.
 
+Rows that a run leaves as they are lie in their buckets already, so they are
+copied without a shuffle; only new ones are sorted into buckets. Each such copy
+can add a file to a bucket, so once files are small, all rows are laid out anew.
+
 A new column is added without touching old files, where it reads as NULL. A
 column that is dropped or changes its type rewrites every bucket.
 """
@@ -15,14 +19,35 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerline.operators.skew import estimated_bytes, fits_broadcast, semi_join
 from ledgerline.sources.store import list_dirs, list_files, read_text, remove_written, write_new_text, write_parquet
 
 BUCKETS = 32
+#: Rows lying in files of fewer bytes than this on average are put together again.
+SMALL_FILE = 1 << 20
+
+#: The rows of some buckets: either all of them, or first those that lie in their buckets already and then the new ones, if any.
+Rows = DataFrame | tuple[DataFrame, DataFrame | None]
+
+
+def beside(kept: DataFrame, new: DataFrame | None, *keys: DataFrame) -> Rows:
+    """Rows of a table without some ``keys``, and the new ones.
+
+    Taking out more keys than can be broadcast shuffles the rows, so all must be put into buckets again.
+    """
+    return (kept, new) if all(map(fits_broadcast, keys)) else kept if new is None else kept.unionByName(new)
+
+
+def replace_keys(old: DataFrame, keys: DataFrame, key: str | list[str], new: DataFrame | None) -> Rows:
+    """``old`` with ``new`` in place of all rows that have one of ``keys``."""
+    keys = keys.select(key)
+    return beside(semi_join(old, keys, key, anti=True), new, keys)
 
 
 class KeyedTable:
@@ -75,40 +100,53 @@ class KeyedTable:
         """What was last noted for ``source``."""
         return self.state()["batches"].get(source)
 
-    def advance(self, increment: DataFrame, change: Callable[[DataFrame | None, DataFrame], DataFrame],
-                source: str = "", batch=None) -> DataFrame:
+    def _laid_out(self, rows: Rows) -> DataFrame:
+        """The rows with their bucket, together by bucket as far as they don't lie there already."""
+        kept, new = rows if isinstance(rows, tuple) else (None, rows)
+        if kept is not None and (estimated_bytes(kept) or 0) < SMALL_FILE * len(kept.inputFiles()):
+            kept, new = None, kept if new is None else kept.unionByName(new)
+        parts = [] if kept is None else [kept.withColumn("_bucket", self._bucket(kept.columns))]
+        if new is not None:
+            parts.append(new.withColumn("_bucket", self._bucket(new.columns)).hint("rebalance", "_bucket"))
+        return reduce(DataFrame.unionByName, parts)
+
+    def advance(self, increment: DataFrame, change: Callable[[DataFrame | None, DataFrame], Rows],
+                source: str = "", batch=None, stored: bool = False) -> DataFrame:
         """Replace the buckets that hold a key of ``increment`` by ``change(their rows, increment)``.
 
-        ``change`` gets None in place of the rows when the table is new. Nothing
-        happens when ``batch`` is what was last noted for ``source``.
+        ``change`` gets None in place of the rows when the table is new. The increment is
+        written first, unless it only reads ``stored`` files. Nothing happens when
+        ``batch`` is what was last noted for ``source``.
         """
         state = self.state()
         self.buckets = state["buckets"]
         if batch is not None and state["batches"].get(source) == batch:
             return self._read(state)
         noted = f"{self.root}/increments/{uuid.uuid4().hex[:16]}"
-        write_parquet(increment, noted)
-        increment = self.spark.read.parquet(noted)
+        if not stored:
+            write_parquet(increment, noted)
+            increment = self.spark.read.parquet(noted)
         touched = [r[0] for r in increment.select(self._bucket(increment.columns)).distinct().collect()]
-        new = change(self._read(state, touched), increment)
+        new = self._laid_out(change(self._read(state, touched), increment))
         if state["schema"] is not None and touched:
             types = dict(new.dtypes)
             if any(types.get(name) != kind for name, kind in self._read(state, []).dtypes):
                 touched = list(range(self.buckets))
-                new = change(self._read(state), increment)
+                new = self._laid_out(change(self._read(state), increment))
         folder = f"data/{uuid.uuid4().hex[:16]}"
         folders = {b: f for b, f in state["folders"].items() if int(b) not in touched}
         if touched:
-            write_parquet(new.withColumn("_bucket", self._bucket(new.columns)).hint("rebalance", "_bucket"), f"{self.root}/{folder}", ["_bucket"])
+            write_parquet(new, f"{self.root}/{folder}", ["_bucket"])
             folders |= {name.split("=")[1]: f"{folder}/{name}" for name in list_dirs(self.spark, f"{self.root}/{folder}") if name.startswith("_bucket=")}
         number = state["version"] + 1
-        schema = new.schema.jsonValue()
+        schema = new.drop("_bucket").schema.jsonValue()
         for field in schema["fields"]:
             field["nullable"] = True
         write_new_text(self.spark, f"{self.root}/versions/{number:012d}.json", json.dumps({
             "version": number, "buckets": self.buckets, "folders": folders, "schema": schema,
             "batches": state["batches"] | ({source: batch} if batch is not None else {})}))
-        remove_written(self.spark, noted)
+        if not stored:
+            remove_written(self.spark, noted)
         return self.latest()
 
     def forget_older(self) -> list[str]:

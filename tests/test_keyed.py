@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.merge import upsert
 from ledgerline.session import new_run_folder
-from ledgerline.sources.keyed import KeyedTable
+from ledgerline.sources import keyed
+from ledgerline.sources.keyed import KeyedTable, replace_keys
 from ledgerline.sources.store import write_new_text
 from tests.rows import rows_of
 
@@ -51,3 +52,21 @@ def test_a_version_is_never_overwritten(spark):
     write_new_text(spark, path, "é")
     with pytest.raises(FileExistsError):
         write_new_text(spark, path, "other")
+
+
+def test_rows_that_stay_are_copied_without_a_shuffle_until_files_are_small(spark, monkeypatch):
+    table = KeyedTable(spark, new_run_folder(spark, "keyed"), "id", buckets=2)
+    table.advance(spark.range(100).select("id", F.lit("a").alias("v")), _upsert)
+    new = spark.createDataFrame([(7, "b"), (200, "b")], "id long, v string")
+
+    def replaced(old, keys):
+        rows = replace_keys(old, keys, "id", keys)
+        plans.append(table._laid_out((rows[0], None))._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    for size, files in ((0, 4), (1 << 20, 2)):
+        plans = []
+        monkeypatch.setattr(keyed, "SMALL_FILE", size)
+        assert rows_of(table.advance(new, replaced)) == [(i, "b" if i == 7 else "a") for i in range(100)] + [(200, "b")]
+        assert ("REBALANCE" in plans[0]) == (size > 0)
+        assert len(table.latest().inputFiles()) <= files
