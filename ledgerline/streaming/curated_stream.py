@@ -17,8 +17,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ledgerline.operators.merge import merge_latest, merge_newest
-from ledgerline.sources.keyed import KeyedTable
+from ledgerline.operators.merge import merge_latest, newest_parts
+from ledgerline.sources.keyed import KeyedTable, beside
 
 
 def start_curated_stream(spark: SparkSession, source_dir: str, schema: StructType, key: str,
@@ -43,7 +43,8 @@ def start_curated_stream(spark: SparkSession, source_dir: str, schema: StructTyp
     stream = reader.parquet(source_dir)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        table.advance(merge_latest(batch, key, now, order), lambda old, new: merge_newest(old, new, key, order), checkpoint, batch_id)
+        table.advance(merge_latest(batch, key, now, order), lambda old, new: new if old is None else beside(
+            *newest_parts(old, new, key, order), new), checkpoint, batch_id)
         if after_batch:
             after_batch()
 

@@ -13,17 +13,17 @@ be called from a scheduler or from ``foreachBatch`` of a stream.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.timeexpr import ts_literal
 from ledgerline.operators import scd2
-from ledgerline.operators.merge import (high_water_mark_filter, merge_latest, merge_newest, upsert_append_columns,
-                                        upsert_sync_schema)
+from ledgerline.operators.merge import append_parts, high_water_mark_filter, merge_latest, newest_parts, sync_parts
+from ledgerline.operators.skew import semi_join
 from ledgerline.plans import warehouse as W
-from ledgerline.sources.keyed import KeyedTable
+from ledgerline.sources.keyed import KeyedTable, Rows, beside, replace_keys
 from ledgerline.sources.store import VersionedTable
 
 ENTITY_ORDER = ("customers", "cards", "transactions")
@@ -49,6 +49,14 @@ class WarehouseState:
         return VersionedTable(self.spark, f"{self.root}/{name}")
 
 
+def snapshot_rows(history: DataFrame | None, keys: DataFrame, source: DataFrame, key: str, attrs: Sequence[str], now: dt.datetime) -> Rows:
+    """The history after a run in which only ``keys`` may have changed."""
+    if history is None:
+        return scd2.snapshot_changed(None, keys, source, key, attrs, "landed_at", now)
+    return replace_keys(history, keys, key, scd2.snapshot_step(
+        semi_join(history, keys, key), semi_join(source, keys, key), key, attrs, "landed_at", now))
+
+
 def run_cycle(spark: SparkSession, state: WarehouseState, batch: Mapping[str, DataFrame],
               now: dt.datetime, cycle: int) -> DataFrame:
     """Carry one batch of bronze rows (per entity) through the warehouse; return the check report."""
@@ -59,24 +67,24 @@ def run_cycle(spark: SparkSession, state: WarehouseState, batch: Mapping[str, Da
         _, key, attrs = W.ENTITIES[entity]
         rows = merge_latest(batch[entity], key, now)
         curated = state.table(f"curated_{entity}").advance(
-            rows, lambda old, new, key=key: merge_newest(old, new, key), "cycle", cycle)
+            rows, lambda old, new, key=key: new if old is None else beside(*newest_parts(old, new, key), new), "cycle", cycle)
 
         stg_table = state.table(f"stg_{entity}")
         staging[entity] = stg_table.advance(
             high_water_mark_filter(curated, stg_table.latest()),
-            lambda old, new, key=key: new if old is None else upsert_sync_schema(old, new, key), "cycle", cycle)
+            lambda old, new, key=key: new if old is None else beside(*sync_parts(old, new, key), new), "cycle", cycle, stored=True)
 
         if entity != "transactions":
             history = state.table(f"snapshot_{entity}").advance(
                 rows.where(F.col(key).isNotNull()).select(key),
-                lambda old, keys, source=curated, key=key, attrs=attrs: scd2.snapshot_changed(
-                    old, keys, source, key, attrs, "landed_at", now), "cycle", cycle)
+                lambda old, keys, source=curated, key=key, attrs=attrs: snapshot_rows(
+                    old, keys, source, key, attrs, now), "cycle", cycle)
             dims[entity] = state.table(f"dim_{entity}").commit(scd2.dimension(history, key, attrs), cycle)
 
     fact_table = state.table("fct_transactions")
     increment = W.build_fact(high_water_mark_filter(staging["transactions"], fact_table.latest()), dims["cards"], None, now)
     fact = fact_table.advance(
-        increment, lambda old, new: new if old is None else upsert_append_columns(old, new, "transaction_id"), "cycle", cycle)
+        increment, lambda old, new: new if old is None else beside(*append_parts(old, new, "transaction_id"), new), "cycle", cycle)
     report = suite(staging["transactions"], staging["customers"], staging["cards"],
                    dims["customers"], dims["cards"], fact, now)
     return state.table("dq_report").commit(

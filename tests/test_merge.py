@@ -47,6 +47,15 @@ def test_merge_newest_is_independent_of_batch_split_and_idempotent(spark):
     assert rows_of(again) == rows_of(whole)
 
 
+def test_merge_newest_shuffles_the_target_once_when_keys_are_too_many_to_broadcast(spark):
+    old = [(1, "a", ts("2024-03-01"), "f1", 0), (2, "b", ts("2024-03-05"), "f1", 1), (3, "c", ts("2024-03-01"), "f1", 2), (None, "n", ts("2024-03-01"), "f1", 3)]
+    new = [(1, "d", ts("2024-03-02"), "f2", 0), (2, "e", ts("2024-03-02"), "f2", 1), (4, "f", ts("2024-03-02"), "f2", 2),
+           (None, "n", ts("2024-03-01"), "f1", 3), (None, "m", ts("2024-03-02"), "f2", 3)]
+    merged = merge_newest(feed(spark, old), feed(spark, new), "k", max_rows=0)
+    assert rows_of(merged) == rows_of(merge_newest(feed(spark, old), feed(spark, new), "k"))
+    assert rows_of(merged) == [new[0], old[1], old[2], new[2], new[4], old[3]]
+
+
 def test_upsert_source_wins_whole_without_recency_guard(spark):
     target = spark.createDataFrame([(1, "new", 5), (2, "keep", 1), (None, "t", 0)], "k long, v string, n int")
     source = spark.createDataFrame([(1, None, 0), (3, "ins", 2), (None, "s", 9)], "k long, v string, n int")
